@@ -79,12 +79,19 @@ def _emit(df: DataFrame, values: dict[str, Column]) -> DataFrame:
     return df.select(*kept, packed)
 
 
-def with_point(df: DataFrame, src: str, lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Add `lon` and `lat` parsed from point text column `src` (both or neither)."""
+def with_point(df: DataFrame, src: str, lon: str = "lon", lat: str = "lat", times: dict[str, str] | None = None) -> DataFrame:
+    """Add `lon` and `lat` parsed from point text column `src` (both or neither).
+
+    `times` maps output names to time text columns parsed in the same step
+    (see `parse_time`).
+    """
     parts = F.split(strip_parens(src), ",")
     df = df.withColumns({"_p0": read_decimal(F.get(parts, 0)), "_p1": read_decimal(F.get(parts, 1))})
     ok = finite("_p0") & finite("_p1")
-    df = _emit(df, {lon: F.when(ok, F.col("_p0")), lat: F.when(ok, F.col("_p1"))})
+    values = {lon: F.when(ok, F.col("_p0")), lat: F.when(ok, F.col("_p1"))}
+    for name, col in (times or {}).items():
+        values[name] = parse_time(col)
+    df = _emit(df, values)
     return df.drop("_p0", "_p1")
 
 

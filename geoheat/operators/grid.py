@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.functions import cell_index, parse_time, with_point
+from geoheat.functions import cell_index, with_point
+from geoheat.session import ensure_checkpoint_dir
 
 DAY_OF_MONTH = "day_of_month"
 DAY_OF_YEAR = "day_of_year"
@@ -87,7 +88,7 @@ COARSE_GRID = GridSpec(step=0.02, x_min=-3725, x_max=-3685, y_min=2025, y_max=20
 
 def with_pickup(df: DataFrame, point_col: str = "pickup_point", time_col: str = "pickup_time") -> DataFrame:
     """Add parsed lon, lat and pickup_ts columns from point and time text."""
-    return with_point(df, point_col).withColumn("pickup_ts", parse_time(time_col))
+    return with_point(df, point_col, times={"pickup_ts": time_col})
 
 
 def assign_cells(df: DataFrame, grid: GridSpec = DEFAULT_GRID, lon: str = "lon", lat: str = "lat", ts: str = "pickup_ts") -> DataFrame:
@@ -116,6 +117,17 @@ def count_by_cell(cells: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return cells.groupBy(*keys, "x", "y", "z").agg(F.count(F.lit(1)).alias("trips_cnt"))
 
 
+def settle_counts(counts: DataFrame) -> DataFrame:
+    """Checkpoint per-cell counts, which the cube bounds to at most N rows per key.
+
+    Gi* uses the counts twice (moments and neighbourhood sums). Writing the few
+    rows once to the reliable checkpoint folder means the trips are scanned
+    once, and a lost executor later in the job never re-reads them.
+    """
+    ensure_checkpoint_dir(counts.sparkSession)
+    return counts.checkpoint()
+
+
 def cell_moments(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, keys: tuple[str, ...] = ()) -> DataFrame:
     """Mean and population standard deviation of trips over all cube cells.
 

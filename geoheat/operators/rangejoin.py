@@ -165,3 +165,47 @@ def range_join(
         extra = points.join(wide, inside(F.col(lon), F.col(lat))).select(*out_cols)
         joined = joined.unionByName(extra)
     return joined
+
+
+def overlap_pairs(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: int = 64) -> DataFrame:
+    """Pairs (rect_a < rect_b) of distinct zone texts whose rectangles touch or overlap.
+
+    `zones` holds one row per text with parsed, non-inverted bounds. Each zone
+    is expanded to bins at its own level (the left side) and at every coarser
+    level in use (the right side). A pair is examined only in the bin that
+    holds the lower-left corner of the two rectangles' intersection, at the
+    coarser of their two levels, so every overlapping pair is produced exactly
+    once and no distinct step is needed.
+    """
+    z = zones.withColumn("valid", F.lit(True))
+    levels = sorted({r["level"] for r in _with_level(z, bin_size, max_bins_per_axis).select("level").distinct().collect() if r["level"] is not None})
+    leveled = _with_level(z, bin_size, max_bins_per_axis).where(F.col("level").isNotNull()).drop("bx0", "bx1", "by0", "by1")
+    own = leveled.withColumn("at", F.col("level"))
+    coarser = leveled.withColumn("at", F.explode(F.array(*[F.lit(lv) for lv in levels]))).where(F.col("at") >= F.col("level"))
+
+    def expand(df: DataFrame) -> DataFrame:
+        w = _width(F.col("at"), bin_size)
+        df = df.withColumn("bx", F.explode(F.sequence(F.floor(F.col("xmin") / w).cast("int"), F.floor(F.col("xmax") / w).cast("int"))))
+        return df.withColumn("by", F.explode(F.sequence(F.floor(F.col("ymin") / w).cast("int"), F.floor(F.col("ymax") / w).cast("int"))))
+
+    left = expand(own).select(*[F.col(c).alias(f"l_{c}") for c in ("rectangle", "xmin", "ymin", "xmax", "ymax", "level", "at", "bx", "by")])
+    right = expand(coarser).select(*[F.col(c).alias(f"r_{c}") for c in ("rectangle", "xmin", "ymin", "xmax", "ymax", "level", "at", "bx", "by")])
+    cond = [left["l_at"] == right["r_at"], left["l_bx"] == right["r_bx"], left["l_by"] == right["r_by"]]
+    cand = left.join(right, cond)
+    w = _width(F.col("l_at"), bin_size)
+    corner_bx = F.floor(F.greatest("l_xmin", "r_xmin") / w).cast("int")
+    corner_by = F.floor(F.greatest("l_ymin", "r_ymin") / w).cast("int")
+    keep = (
+        (F.col("l_rectangle") != F.col("r_rectangle"))
+        & ((F.col("l_level") > F.col("r_level")) | (F.col("l_rectangle") < F.col("r_rectangle")))
+        & (F.col("l_xmin") <= F.col("r_xmax"))
+        & (F.col("r_xmin") <= F.col("l_xmax"))
+        & (F.col("l_ymin") <= F.col("r_ymax"))
+        & (F.col("r_ymin") <= F.col("l_ymax"))
+        & (F.col("l_bx") == corner_bx)
+        & (F.col("l_by") == corner_by)
+    )
+    pairs = cand.where(keep)
+    return pairs.select(
+        F.least("l_rectangle", "r_rectangle").alias("rect_a"), F.greatest("l_rectangle", "r_rectangle").alias("rect_b")
+    )

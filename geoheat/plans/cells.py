@@ -21,6 +21,7 @@ from geoheat.operators.grid import (
     GridSpec,
     cell_moments,
     count_by_cell,
+    settle_counts,
     trip_cells as assign_trip_cells,
 )
 from geoheat.operators.neighbours import dense_neighborhood_sums, neighborhood_sums
@@ -35,7 +36,7 @@ def gi_scores(cells: DataFrame, grid: GridSpec = DEFAULT_GRID, include_self: boo
 
     Columns: keys..., x, y, z, trips_cnt, sum_neighbour_trips, num_neighbors, g_score.
     """
-    counts = count_by_cell(cells, keys)
+    counts = settle_counts(count_by_cell(cells, keys))
     moments = cell_moments(counts, grid, keys)
     neigh = neighborhood_sums(counts, grid, include_self, keys)
     if not include_self:
@@ -313,7 +314,7 @@ HOT_CELLS_DEDUPED_SQL = (
 
 def dense_gi_scores(spark: SparkSession, cells: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Textbook Gi* of every cube cell: empty cells are zero-valued neighbours."""
-    counts = count_by_cell(cells)
+    counts = settle_counts(count_by_cell(cells))
     moments = cell_moments(counts, grid)
     dense = dense_neighborhood_sums(spark, counts, grid)
     return score_gi_star(dense, moments)
@@ -337,7 +338,7 @@ dense_neigh AS (
        * (least(c.y + 1, {DEFAULT_GRID.y_max}) - greatest(c.y - 1, {DEFAULT_GRID.y_min}) + 1)
        * (least(c.z + 1, 31) - greatest(c.z - 1, 1) + 1) AS BIGINT) AS w
   FROM cube c LEFT JOIN counts k
-    ON abs(c.x - k.x) <= 1 AND abs(c.y - k.y) <= 1 AND abs(c.z - k.z) <= 1
+    ON k.x BETWEEN c.x - 1 AND c.x + 1 AND k.y BETWEEN c.y - 1 AND c.y + 1 AND k.z BETWEEN c.z - 1 AND c.z + 1
   GROUP BY c.x, c.y, c.z),
 dense_scores AS (
   SELECT d.x, d.y, d.z,
@@ -404,3 +405,38 @@ HOT_CELL_PERSISTENCE_SQL = _MONTH + f""",
 monthly AS ({R.top_select(TOP_K, keys=("month",))})
 SELECT x, y, CAST(count(DISTINCT month) AS BIGINT) AS months, CAST(min(rank) AS INTEGER) AS best_rank
 FROM monthly GROUP BY x, y"""
+
+
+# ------------------------------------------------------ origin-destination ---
+
+def od_cell_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between pickup and drop-off 0.01-degree cells, both inside the study area."""
+    from geoheat.functions import cell_index
+
+    grid = DEFAULT_GRID
+    trips = with_point(read_trips(spark, folder), "pickup_point", "plon", "plat")
+    trips = with_point(trips, "dropoff_point", "dlon", "dlat")
+    cells = trips.select(
+        cell_index(F.col("plon"), grid.step).alias("pickup_x"),
+        cell_index(F.col("plat"), grid.step).alias("pickup_y"),
+        cell_index(F.col("dlon"), grid.step).alias("dropoff_x"),
+        cell_index(F.col("dlat"), grid.step).alias("dropoff_y"),
+    )
+    cells = cells.where(grid.in_area(F.col("pickup_x"), F.col("pickup_y")) & grid.in_area(F.col("dropoff_x"), F.col("dropoff_y")))
+    return cells.groupBy("pickup_x", "pickup_y", "dropoff_x", "dropoff_y").agg(F.count(F.lit(1)).alias("trips"))
+
+
+OD_CELL_FLOWS_SQL = (
+    "WITH" + R.parsed_points("taxi_trips", "pickup_point", None, "p")
+    + "," + R.parsed_points("(SELECT * EXCLUDE (lon, lat, pickup_ts), lon AS plon, lat AS plat FROM p)", "dropoff_point", None, "d")
+    + """,
+c AS (
+  SELECT floor(plon / 0.01::DOUBLE) AS px, floor(plat / 0.01::DOUBLE) AS py,
+    floor(lon / 0.01::DOUBLE) AS dx, floor(lat / 0.01::DOUBLE) AS dy
+  FROM d WHERE plon IS NOT NULL AND lon IS NOT NULL)
+SELECT CAST(px AS INTEGER) AS pickup_x, CAST(py AS INTEGER) AS pickup_y, CAST(dx AS INTEGER) AS dropoff_x,
+  CAST(dy AS INTEGER) AS dropoff_y, CAST(count(*) AS BIGINT) AS trips
+FROM c
+WHERE px BETWEEN -7450 AND -7370 AND py BETWEEN 4050 AND 4090 AND dx BETWEEN -7450 AND -7370 AND dy BETWEEN 4050 AND 4090
+GROUP BY 1, 2, 3, 4"""
+)

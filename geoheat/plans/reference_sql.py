@@ -96,7 +96,7 @@ neigh AS (
     CAST(coalesce(sum(b.trips_cnt), 0) AS BIGINT) AS sum_neighbour_trips,
     CAST(count(b.trips_cnt) AS BIGINT) AS num_neighbors
   FROM counts a LEFT JOIN counts b
-    ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1{kjoin}{self_cond}
+    ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND b.z BETWEEN a.z - 1 AND a.z + 1{kjoin}{self_cond}
   GROUP BY {ka}a.x, a.y, a.z, a.trips_cnt),
 scores AS (
   SELECT s.*,

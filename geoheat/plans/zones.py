@@ -227,3 +227,109 @@ def hot_zones_by_month(spark: SparkSession, folder: str) -> DataFrame:
 HOT_ZONES_BY_MONTH_SQL = _MATCHES + """
 SELECT rectangle, strftime(pickup_ts, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS hotness
 FROM matches WHERE pickup_ts IS NOT NULL GROUP BY 1, 2"""
+
+
+# ------------------------------------------------------------ zone file ---
+
+def load_zone_rects(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zone line: its text, four parsed bounds (or nulls) and whether it can match."""
+    return zones_table(spark, folder).select("zone_line", "rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
+
+
+LOAD_ZONE_RECTS_SQL = "WITH" + R.zones_cte() + """
+SELECT zone_line, rectangle, xmin, ymin, xmax, ymax, valid FROM zones"""
+
+
+def zone_cells(zones: DataFrame, step: float = 0.01) -> DataFrame:
+    """Distinct valid zone texts with every grid (x, y) their rectangle touches."""
+    from geoheat.functions import cell_index
+
+    z = zones.where("valid").select("rectangle", "xmin", "ymin", "xmax", "ymax").dropDuplicates(["rectangle"])
+    z = z.withColumns(
+        {
+            "x0": cell_index(F.col("xmin"), step),
+            "x1": cell_index(F.col("xmax"), step),
+            "y0": cell_index(F.col("ymin"), step),
+            "y1": cell_index(F.col("ymax"), step),
+        }
+    )
+    z = z.withColumn("x", F.explode(F.sequence("x0", "x1")))
+    z = z.withColumn("y", F.explode(F.sequence("y0", "y1")))
+    return z.select("rectangle", "x", "y")
+
+
+def zone_cell_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """The 0.01-degree grid columns and rows each zone's rectangle touches."""
+    return zone_cells(zones_table(spark, folder))
+
+
+_COVER = "WITH" + R.zones_cte() + """,
+dz AS (SELECT DISTINCT rectangle, xmin, ymin, xmax, ymax FROM zones WHERE valid),
+cover AS (
+  SELECT rectangle, CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y
+  FROM dz, range(CAST(floor(xmin / 0.01::DOUBLE) AS BIGINT), CAST(floor(xmax / 0.01::DOUBLE) AS BIGINT) + 1) rx(x),
+           range(CAST(floor(ymin / 0.01::DOUBLE) AS BIGINT), CAST(floor(ymax / 0.01::DOUBLE) AS BIGINT) + 1) ry(y))"""
+
+ZONE_CELL_COVER_SQL = _COVER + """
+SELECT rectangle, x, y FROM cover"""
+
+
+def zone_peak_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Per zone text, its highest-scoring occupied Gi* cell among the grid cells it touches.
+
+    The scores hold at most one row per cube cell, a bound fixed by the grid
+    and not by the trips, so they are broadcast to the zone cover.
+    """
+    from geoheat.operators.grid import trip_cells as cells_of
+    from geoheat.plans.cells import gi_scores
+
+    scores = gi_scores(cells_of(read_trips(spark, folder))).where(F.col("g_score").isNotNull())
+    scores = scores.select("x", "y", "z", "g_score")
+    cover = zone_cells(zones_table(spark, folder))
+    joined = cover.join(F.broadcast(scores), ["x", "y"])
+    best_key = F.struct(F.col("g_score"), -F.col("x"), -F.col("y"), -F.col("z"))
+    best = joined.groupBy("rectangle").agg(F.max_by(F.struct("x", "y", "z", "g_score"), best_key).alias("b"))
+    return best.select("rectangle", "b.x", "b.y", "b.z", "b.g_score")
+
+
+ZONE_PEAK_CELLS_SQL = (
+    _COVER + "," + R.parsed_points("taxi_trips", "pickup_point", "pickup_time") + "," + R.cells_from("parsed") + ","
+    + R.gi_ctes() + """
+SELECT rectangle, x, y, z, g_score FROM (
+  SELECT c.rectangle, s.x, s.y, s.z, s.g_score,
+    row_number() OVER (PARTITION BY c.rectangle ORDER BY s.g_score DESC, s.x, s.y, s.z) AS r
+  FROM cover c JOIN scores s ON s.x = c.x AND s.y = c.y WHERE s.g_score IS NOT NULL)
+WHERE r = 1"""
+)
+
+
+def zone_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct zone texts (a < b) whose rectangles touch or overlap."""
+    from geoheat.operators.rangejoin import overlap_pairs
+
+    z = zones_table(spark, folder).where("valid").select("rectangle", "xmin", "ymin", "xmax", "ymax")
+    return overlap_pairs(z.dropDuplicates(["rectangle"]))
+
+
+ZONE_OVERLAP_PAIRS_SQL = "WITH" + R.zones_cte() + """,
+dz AS (SELECT DISTINCT rectangle, xmin, ymin, xmax, ymax FROM zones WHERE valid)
+SELECT a.rectangle AS rect_a, b.rectangle AS rect_b
+FROM dz a JOIN dz b ON a.rectangle < b.rectangle
+  AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax"""
+
+
+def duplicate_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone shapes held by two or more lines, with their line count and distinct texts."""
+    z = zones_table(spark, folder).where(F.col("xmin").isNotNull())
+    shapes = z.groupBy("xmin", "ymin", "xmax", "ymax").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.array_sort(F.collect_set("rectangle")).alias("texts"),
+    )
+    shapes = shapes.where(F.col("line_count") >= 2)
+    return shapes.select("xmin", "ymin", "xmax", "ymax", "line_count", F.size("texts").cast("long").alias("text_count"), "texts")
+
+
+DUPLICATE_ZONES_SQL = "WITH" + R.zones_cte() + """
+SELECT xmin, ymin, xmax, ymax, CAST(count(*) AS BIGINT) AS line_count,
+  CAST(count(DISTINCT rectangle) AS BIGINT) AS text_count, list_sort(list(DISTINCT rectangle)) AS texts
+FROM zones WHERE xmin IS NOT NULL GROUP BY xmin, ymin, xmax, ymax HAVING count(*) >= 2"""
