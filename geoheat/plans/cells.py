@@ -36,7 +36,11 @@ def gi_scores(cells: DataFrame, grid: GridSpec = DEFAULT_GRID, include_self: boo
 
     Columns: keys..., x, y, z, trips_cnt, sum_neighbour_trips, num_neighbors, g_score.
     """
-    counts = settle_counts(count_by_cell(cells, keys))
+    return gi_from_counts(settle_counts(count_by_cell(cells, keys)), grid, include_self, keys)
+
+
+def gi_from_counts(counts: DataFrame, grid: GridSpec = DEFAULT_GRID, include_self: bool = True, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Gi* of every occupied cell from per-cell counts (keys..., x, y, z, trips_cnt)."""
     moments = cell_moments(counts, grid, keys)
     neigh = neighborhood_sums(counts, grid, include_self, keys)
     if not include_self:
