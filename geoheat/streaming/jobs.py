@@ -22,7 +22,7 @@ from geoheat.plans import reference_sql as R
 from geoheat.plans.cells import gi_from_counts, ranked_cells
 from geoheat.plans.lines import parse_trip_lines
 from geoheat.plans.zones import trip_points, zones_table
-from geoheat.session import job_dir
+from geoheat.session import job_dir, list_names, path_exists
 from geoheat.streaming import closing
 from geoheat.streaming.sources import LATENESS_LIMIT_SECONDS, is_late, trip_line_stream, trip_stream
 
@@ -79,7 +79,7 @@ def stream_cell_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.exists(path):
+    if path_exists(spark, path):
         return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -278,9 +278,8 @@ def stream_trip_line_validation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------- latest trips ---
 
 def _latest_version(spark: SparkSession, target: str, below: int) -> DataFrame | None:
-    if not os.path.isdir(target):
-        return None
-    versions = sorted(int(d.split("=", 1)[1]) for d in os.listdir(target) if d.startswith("v=") and os.path.exists(os.path.join(target, d, "_SUCCESS")))
+    names = list_names(spark, target)
+    versions = sorted(int(d.split("=", 1)[1]) for d in names if d.startswith("v=") and path_exists(spark, os.path.join(target, d, "_SUCCESS")))
     versions = [v for v in versions if v < below]
     if not versions:
         return None
