@@ -25,16 +25,21 @@ def gi_star_expr(s: Column, w: Column, n: Column, mean: Column, std: Column) ->
 def score_gi_star(neigh: DataFrame, moments: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Add g_score to neighbourhood sums, given the moments.
 
-    Without keys the moments are one row, broadcast to every task; with keys
-    (for example a month) they are joined on the keys, one row per key.
+    Without keys the moments are a single row, read once as an uncorrelated
+    scalar subquery; with keys (for example a month) they are joined on the
+    keys, one broadcast row per key.
     """
-    m = moments.select(*keys, "n_cells", "mean", "std")
     if keys:
+        m = moments.select(*keys, "n_cells", "mean", "std")
         joined = neigh.join(F.broadcast(m), list(keys))
+        n, mean, std = F.col("n_cells"), F.col("mean"), F.col("std")
     else:
-        joined = neigh.crossJoin(F.broadcast(m))
-    g = gi_star_expr(F.col("sum_neighbour_trips"), F.col("num_neighbors"), F.col("n_cells"), F.col("mean"), F.col("std"))
-    return joined.withColumn("g_score", g).drop("n_cells", "mean", "std")
+        joined = neigh
+        m = moments.select(F.struct("n_cells", "mean", "std").alias("m")).scalar()
+        n, mean, std = m["n_cells"], m["mean"], m["std"]
+    g = gi_star_expr(F.col("sum_neighbour_trips"), F.col("num_neighbors"), n, mean, std)
+    out = joined.withColumn("g_score", g)
+    return out.drop("n_cells", "mean", "std") if keys else out
 
 
 def ordering(score: str = "g_score", ascending: bool = False, ties: tuple[str, ...] = ("x", "y", "z")) -> list[Column]:

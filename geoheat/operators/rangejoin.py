@@ -90,7 +90,7 @@ def zone_bins(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: int =
     return z.drop("bx0", "bx1", "by0", "by1")
 
 
-def _plan_zone_side(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> tuple[int, list[int], int]:
+def plan_zone_side(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: int = 64) -> tuple[int, list[int], int]:
     """Measure the zone side in one small job: bin rows, levels in use, unbinnable zones."""
     z = _with_level(zones, bin_size, max_bins_per_axis)
     n = (F.col("bx1") - F.col("bx0") + 1).cast("long") * (F.col("by1") - F.col("by0") + 1).cast("long")
@@ -134,6 +134,7 @@ def range_join(
     lon: str = "lon",
     lat: str = "lat",
     how: str = "inner",
+    zone_plan: tuple[int, list[int], int] | None = None,
 ) -> DataFrame:
     """Every (zone row, point row) pair with the point inside the zone.
 
@@ -143,13 +144,14 @@ def range_join(
 
     `zones` must carry the columns of `parse_zones`. Repeated zone rows and
     repeated point rows each give their own pairs. The result has the point
-    columns followed by the zone columns.
+    columns followed by the zone columns. `zone_plan` is the result of
+    `plan_zone_side` for these zones, when it is already known.
 
     Zones that no level can bin (absurdly wide, or with coordinates beyond
     any bin range) are still matched exactly, by a plain containment join of
     the points against just those zones.
     """
-    total, levels, rest = _plan_zone_side(zones, bin_size, max_bins_per_axis)
+    total, levels, rest = zone_plan or plan_zone_side(zones, bin_size, max_bins_per_axis)
     out_cols = list(points.columns) + [c for c in zones.columns if c not in points.columns]
     zb = zone_bins(zones, bin_size, max_bins_per_axis)
     pb = point_bins(points, levels or [0], bin_size, lon, lat)
@@ -209,3 +211,78 @@ def overlap_pairs(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: i
     return pairs.select(
         F.least("l_rectangle", "r_rectangle").alias("rect_a"), F.greatest("l_rectangle", "r_rectangle").alias("rect_b")
     )
+
+
+def containing_zones(
+    points: DataFrame,
+    zones: DataFrame,
+    bin_size: float = 0.01,
+    max_bins_per_axis: int = 64,
+    broadcast_limit: int = 2_000_000,
+    lon: str = "lon",
+    lat: str = "lat",
+    out: str = "zones",
+) -> DataFrame:
+    """Add column `out`: the texts of the zones containing each point (an array, maybe empty).
+
+    Every point row is kept, once. The zones are grouped per bin into a
+    lookup (bin -> zones covering it), joined to the points by bin, and the
+    containment test runs on the short list inside each row, so no point row
+    is regrouped or shuffled when the lookup is broadcast. Points without a
+    location get an empty array.
+    """
+    total, levels, rest = plan_zone_side(zones, bin_size, max_bins_per_axis)
+    levels = levels or [0]
+    zb = zone_bins(zones, bin_size, max_bins_per_axis)
+    entry = F.struct("rectangle", "xmin", "ymin", "xmax", "ymax")
+    lookup = zb.groupBy("level", "bx", "by").agg(F.collect_list(entry).alias("_cands"))
+    right = F.broadcast(lookup) if total <= broadcast_limit else lookup
+    df = points.withColumn(out, F.array().cast("array<string>"))
+    p = F.col(lon)
+    q = F.col(lat)
+
+    def hits(cands):
+        inside_zone = F.filter(cands, lambda z: (z["xmin"] <= p) & (p <= z["xmax"]) & (z["ymin"] <= q) & (q <= z["ymax"]))
+        return F.transform(inside_zone, lambda z: z["rectangle"])
+
+    for lv in levels:
+        width = bin_size * LEVEL_FACTOR**lv
+        keyed = df.withColumns(
+            {"_level": F.lit(lv), "_bx": cell_index(p, width), "_by": cell_index(q, width)}
+        )
+        r = right.where(F.col("level") == lv).select(
+            F.col("level").alias("_level"), F.col("bx").alias("_bx"), F.col("by").alias("_by"), "_cands"
+        )
+        joined = keyed.join(r, ["_level", "_bx", "_by"], "left")
+        found = F.coalesce(hits(F.col("_cands")), F.array().cast("array<string>"))
+        df = joined.withColumn(out, F.concat(F.col(out), found)).drop("_level", "_bx", "_by", "_cands")
+    if rest:
+        wide = _with_level(zones, bin_size, max_bins_per_axis).where(F.col("level").isNull())
+        wide_list = wide.agg(F.collect_list(entry).alias("_wide")).scalar()
+        df = df.withColumn(out, F.concat(F.col(out), hits(wide_list)))
+    return df
+
+
+def count_points_in_zones(
+    points: DataFrame,
+    zones: DataFrame,
+    keys: tuple[str, ...] = (),
+    bin_size: float = 0.01,
+    max_bins_per_axis: int = 64,
+    broadcast_limit: int = 2_000_000,
+) -> DataFrame:
+    """(rectangle, keys..., hotness): matching (zone row, point row) pairs per zone text.
+
+    With a broadcast zone side, pairs are counted where the points are read.
+    Otherwise the points are first folded to distinct (lon, lat, keys) with a
+    weight, so a location holding a large share of all points (a taxi stand)
+    is one row in the shuffle join, and the weights are summed.
+    """
+    plan = plan_zone_side(zones, bin_size, max_bins_per_axis)
+    pts = points.select("lon", "lat", *keys)
+    if plan[0] <= broadcast_limit:
+        pairs = range_join(pts, zones, bin_size, max_bins_per_axis, broadcast_limit, zone_plan=plan)
+        return pairs.groupBy("rectangle", *keys).agg(F.count(F.lit(1)).alias("hotness"))
+    folded = pts.where(F.col("lon").isNotNull()).groupBy("lon", "lat", *keys).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = range_join(folded, zones, bin_size, max_bins_per_axis, broadcast_limit, zone_plan=plan)
+    return pairs.groupBy("rectangle", *keys).agg(F.sum("_w").alias("hotness"))

@@ -17,8 +17,9 @@ from geoheat.plans import reference_sql as R
 from geoheat.sources import read_trips
 
 
-def _mean(counts: DataFrame, n: int) -> DataFrame:
-    return counts.agg((F.coalesce(F.sum("trips_cnt"), F.lit(0)).cast("double") / F.lit(float(n))).alias("m"))
+def _mean(counts: DataFrame, n: int) -> F.Column:
+    """The mean count over all n cube cells, as a scalar subquery over the (small) counts."""
+    return counts.agg((F.coalesce(F.sum("trips_cnt"), F.lit(0)).cast("double") / F.lit(float(n))).alias("m")).scalar()
 
 
 def global_morans_i(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +27,7 @@ def global_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     grid = DEFAULT_GRID
     n = grid.n_cells
     counts = settle_counts(count_by_cell(cells_of(read_trips(spark, folder))))
-    dense = dense_neighborhood_sums(spark, counts, grid).crossJoin(F.broadcast(_mean(counts, n)))
+    dense = dense_neighborhood_sums(spark, counts, grid).withColumn("m", _mean(counts, n))
     dev = F.col("trips_cnt") - F.col("m")
     nb_dev = (F.col("sum_neighbour_trips") - F.col("trips_cnt")) - F.col("m") * (F.col("num_neighbors") - 1)
     agg = dense.agg(
@@ -74,10 +75,9 @@ def local_morans_i(spark: SparkSession, folder: str) -> DataFrame:
     grid = DEFAULT_GRID
     n = grid.n_cells
     counts = settle_counts(count_by_cell(cells_of(read_trips(spark, folder))))
-    mean = _mean(counts, n)
-    dense = dense_neighborhood_sums(spark, counts, grid).crossJoin(F.broadcast(mean))
-    m2 = dense.agg((F.sum((F.col("trips_cnt") - F.col("m")) ** 2) / F.lit(float(n))).alias("m2"))
-    neigh = neighborhood_sums(counts, grid).crossJoin(F.broadcast(mean)).crossJoin(F.broadcast(m2))
+    dense = dense_neighborhood_sums(spark, counts, grid).withColumn("m", _mean(counts, n))
+    m2 = dense.agg((F.sum((F.col("trips_cnt") - F.col("m")) ** 2) / F.lit(float(n))).alias("m2")).scalar()
+    neigh = neighborhood_sums(counts, grid).withColumns({"m": _mean(counts, n), "m2": m2})
     w = block_size(grid, F.col("x"), F.col("y"), F.col("z"))
     dev = F.col("trips_cnt") - F.col("m")
     nb_dev = (F.col("sum_neighbour_trips") - F.col("trips_cnt")) - F.col("m") * (w - 1)

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.operators.rangejoin import range_join
+from geoheat.operators.rangejoin import plan_zone_side, range_join
 from geoheat.plans import reference_sql as R
 from geoheat.plans.lines import line_points
 from geoheat.plans.zones import zones_table
@@ -44,25 +44,27 @@ def current_counts(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame
     return v, spark.read.parquet(os.path.join(base, "counts")), files
 
 
-def file_zone_counts(lines: DataFrame, zones: DataFrame) -> DataFrame:
+def file_zone_counts(lines: DataFrame, zones: DataFrame, zone_plan=None) -> DataFrame:
     """(source_file, rectangle, hotness) for the given raw lines."""
     pts = line_points(lines).select("source_file", "lon", "lat")
-    pairs = range_join(pts, zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"))
+    pairs = range_join(pts, zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"), zone_plan=zone_plan)
     return pairs.groupBy("source_file", "rectangle").agg(F.count(F.lit(1)).alias("hotness"))
 
 
-def merge_files(spark: SparkSession, lines: DataFrame, zones: DataFrame, state_dir: str) -> int:
+def merge_files(spark: SparkSession, lines: DataFrame, zones: DataFrame, state_dir: str, offered: list[str] | None = None, zone_plan=None) -> int:
     """Merge the counts of every file in `lines` not merged before; return the new version.
 
-    The list of merged file names is the only thing read back to the driver;
-    it grows with the number of files, not with their size.
+    `offered` names the files in `lines` when the caller knows them. The list
+    of file names is the only thing read back to the driver; it grows with
+    the number of files, not with their size.
     """
     version, counts, merged = current_counts(spark, state_dir)
-    offered = [r["source_file"] for r in lines.select("source_file").distinct().collect()]
+    if offered is None:
+        offered = [r["source_file"] for r in lines.select("source_file").distinct().collect()]
     new = sorted(set(offered) - merged)
     if not new:
         return version
-    fresh = file_zone_counts(lines.where(F.col("source_file").isin(new)), zones)
+    fresh = file_zone_counts(lines.where(F.col("source_file").isin(new)), zones, zone_plan)
     fresh = fresh.groupBy("rectangle").agg(F.sum("hotness").alias("hotness"), F.count(F.lit(1)).alias("files_seen"))
     total = fresh if counts is None else counts.unionByName(fresh)
     total = total.groupBy("rectangle").agg(F.sum("hotness").alias("hotness"), F.sum("files_seen").alias("files_seen"))
@@ -80,8 +82,9 @@ def incremental_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_trip_lines(spark, folder)
     zones = zones_table(spark, folder)
     names = sorted(r["source_file"] for r in lines.select("source_file").distinct().collect())
+    zone_plan = plan_zone_side(zones)
     for name in names:
-        merge_files(spark, lines.where(F.col("source_file") == name), zones, state)
+        merge_files(spark, lines.where(F.col("source_file") == name), zones, state, [name], zone_plan)
     _, counts, _ = current_counts(spark, state)
     if counts is None:
         return spark.createDataFrame([], "rectangle string, hotness bigint, files_seen bigint")

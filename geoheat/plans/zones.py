@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions import parse_time, with_point
 from geoheat.operators.dedupe import latest_per_trip
-from geoheat.operators.rangejoin import parse_zones, range_join
+from geoheat.operators.rangejoin import containing_zones, count_points_in_zones, parse_zones, range_join
 from geoheat.plans import reference_sql as R
 from geoheat.sources import read_trips, read_zone_rects
 
@@ -36,8 +36,8 @@ def count_by_zone(pairs: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 
 def hot_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """(rectangle, hotness) for every zone text holding at least one pickup, sorted by text."""
-    pairs = range_join(trip_points(trips).select("lon", "lat"), zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"))
-    return count_by_zone(pairs).orderBy("rectangle")
+    z = zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
+    return count_points_in_zones(trip_points(trips), z).orderBy("rectangle")
 
 
 def hot_zone_analysis(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,20 +148,14 @@ FROM shapes s LEFT JOIN c USING (rectangle)"""
 def trip_zone_membership(spark: SparkSession, folder: str) -> DataFrame:
     """For every trip row with a point, the number of distinct zone texts containing it.
 
-    Copies of a row are folded into one keyed row with a copy count before
-    the join (rows equal in trip_id and received_at are identical), so a trip
-    re-sent many times is matched once. The join keeps points inside no zone,
-    and the count is taken on the already key-partitioned result; copies are
-    restored at the end.
+    Zone texts are made distinct, grouped per grid bin and broadcast as a
+    lookup; each trip row looks up its bin and tests the few candidates in
+    place, so rows (repeats included) are neither regrouped nor shuffled.
     """
-    trips = trip_points(read_trips(spark, folder)).where(F.col("lon").isNotNull())
-    keys = ["trip_id", "received_at", "lon", "lat"]
-    keyed = trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    trips = trip_points(read_trips(spark, folder)).where(F.col("lon").isNotNull()).select("trip_id", "received_at", "lon", "lat")
     zones = zones_table(spark, folder).select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid").dropDuplicates(["rectangle"])
-    pairs = range_join(keyed, zones, how="left")
-    per_key = pairs.groupBy(*keys, "copies").agg(F.count("rectangle").alias("zone_count"))
-    out = per_key.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return out.select("trip_id", "received_at", "zone_count")
+    found = containing_zones(trips, zones)
+    return found.select("trip_id", "received_at", F.size(F.array_distinct("zones")).cast("long").alias("zone_count"))
 
 
 TRIP_ZONE_MEMBERSHIP_SQL = _TRIP_POINTS + """,

@@ -10,7 +10,8 @@ early, as an event-time watermark on pickup time would.
 Each micro-batch, inside `foreachBatch`:
 
 1. counts its rows per (keys, close_at) and writes these partial counts to
-   the state folder under its batch id;
+   the state folder under its batch id, sorted by close_at so that Parquet
+   row-group statistics let later reads skip closed ranges;
 2. records its largest received_at;
 3. publishes the groups whose close_at lies between the previous clock and
    the new one, summed over all partial counts, under its batch id.
@@ -57,7 +58,7 @@ def _publish(spark, state_dir, out_dir, keys, finalize, lo, hi, tag):
         return
     sel = partials
     if lo is not None:
-        sel = sel.where((F.col("close_day") >= F.to_date(_ts(lo))) & (F.col("close_at") > _ts(lo)))
+        sel = sel.where(F.col("close_at") > _ts(lo))
     if hi is not None:
         sel = sel.where(F.col("close_at") <= _ts(hi))
     closed = sel.groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -80,8 +81,8 @@ def closing_batch(
     try:
         clock = batch.agg(F.max("received_at")).first()[0]
         parts = keyed(batch).groupBy(*keys, "close_at").agg(F.count(F.lit(1)).alias("n"))
-        parts = parts.withColumn("close_day", F.to_date("close_at"))
-        parts.write.mode("overwrite").partitionBy("close_day").parquet(os.path.join(state_dir, "partials", f"batch_id={batch_id}"))
+        parts = parts.sortWithinPartitions("close_at")
+        parts.write.mode("overwrite").parquet(os.path.join(state_dir, "partials", f"batch_id={batch_id}"))
     finally:
         batch.unpersist()
     prev = _clock_before(spark, state_dir, batch_id)

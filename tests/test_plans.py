@@ -18,8 +18,7 @@ def test_hot_cells_plan_has_no_python_or_theta_join(spark, small):
     df = cells.hot_cell_analysis_scored(spark, small)
     plan = _plan(df)
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
-    # The only nested-loop join attaches the one-row moments.
-    assert plan.count("BroadcastNestedLoopJoin") <= 1
+    assert "NestedLoopJoin" not in plan
     assert "TakeOrderedAndProject" in plan
 
 
