@@ -7,6 +7,7 @@ from geoheat.sources.tables import (
     read_trip_lines,
     read_trips,
     read_zone_rects,
+    spread,
     table_path,
 )
 from geoheat.sources.text import (
@@ -28,6 +29,7 @@ __all__ = [
     "read_zone_rects",
     "read_zone_text",
     "split_trip_lines",
+    "spread",
     "table_path",
     "write_csv",
     "write_table",

@@ -70,12 +70,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_trips(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "taxi_trips")
+def read_trips(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
+    """The trip feed; by default spread over the cores when its files give too few splits."""
+    df = read_table(spark, folder, "taxi_trips")
+    return spread(df) if spread_scan else df
 
 
-def read_trip_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "trip_lines")
+def read_trip_lines(spark: SparkSession, folder: str, spread_scan: bool = True) -> DataFrame:
+    """Raw trip file lines; by default spread like `read_trips`."""
+    df = read_table(spark, folder, "trip_lines")
+    return spread(df) if spread_scan else df
 
 
 def read_zone_rects(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +88,17 @@ def read_zone_rects(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_task_calls(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "task_calls")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when its files give fewer splits.
+
+    A large input arrives in many files and row groups, so its scan already
+    has far more tasks than cores and this returns it unchanged. A few big
+    unsplittable files (one Parquet row group, a gzip text file) would leave
+    the parsing that follows on a single core; then the rows are dealt round
+    robin (no key, so a hot location cannot pile up on one task). Column
+    pruning still applies: only the columns used later are moved.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
