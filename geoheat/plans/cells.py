@@ -444,3 +444,30 @@ FROM c
 WHERE px BETWEEN -7450 AND -7370 AND py BETWEEN 4050 AND 4090 AND dx BETWEEN -7450 AND -7370 AND dy BETWEEN 4050 AND 4090
 GROUP BY 1, 2, 3, 4"""
 )
+
+
+# ---------------------------------------------------------- vendor shares ---
+
+def cell_vendor_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Per occupied cube cell and vendor: trips, the cell's trips and the vendor's share.
+
+    The vendor code is trimmed and upper-cased, so `qrx` and `QRX` are one
+    vendor; a missing code stays null and is reported as its own row. A hot
+    spot that one vendor makes up alone is then visible as a share of 1.
+    Counting is partial on the map side, so a busy cell is one row per task and
+    vendor in the shuffle; the cell totals are a window over those few
+    aggregated rows (at most cells x vendors), not over trips.
+    Columns: x, y, z, vendor, trips, cell_trips, share.
+    """
+    cells = _cells(spark, folder).withColumn("vendor", F.upper(F.trim(F.col("vendor"))))
+    counts = cells.groupBy("x", "y", "z", "vendor").agg(F.count(F.lit(1)).alias("trips"))
+    cell_total = F.sum("trips").over(Window.partitionBy("x", "y", "z"))
+    out = counts.withColumn("cell_trips", cell_total)
+    return out.select("x", "y", "z", "vendor", "trips", "cell_trips", (F.col("trips") / F.col("cell_trips")).alias("share"))
+
+
+CELL_VENDOR_SHARES_SQL = "WITH" + R.trip_cells_ctes() + """,
+v AS (SELECT x, y, z, upper(trim(vendor)) AS vendor, CAST(count(*) AS BIGINT) AS trips FROM cells GROUP BY 1, 2, 3, 4)
+SELECT x, y, z, vendor, trips, CAST(sum(trips) OVER (PARTITION BY x, y, z) AS BIGINT) AS cell_trips,
+  trips / sum(trips) OVER (PARTITION BY x, y, z) AS share
+FROM v"""

@@ -327,3 +327,40 @@ DUPLICATE_ZONES_SQL = "WITH" + R.zones_cte() + """
 SELECT xmin, ymin, xmax, ymax, CAST(count(*) AS BIGINT) AS line_count,
   CAST(count(DISTINCT rectangle) AS BIGINT) AS text_count, list_sort(list(DISTINCT rectangle)) AS texts
 FROM zones WHERE xmin IS NOT NULL GROUP BY xmin, ymin, xmax, ymax HAVING count(*) >= 2"""
+
+
+def zone_shape_hotness(spark: SparkSession, folder: str) -> DataFrame:
+    """Hot-zone counts merged per parsed shape, for shapes holding at least one pickup.
+
+    Texts of one rectangle written differently (a seventh decimal, spaces after
+    the commas, trailing zeros dropped) are separate zones in the hot-zone
+    count; here they are one shape. pickups counts each trip row inside the
+    shape once; hotness is what the shape's lines add up to in the hot-zone
+    count (pickups x line_count). The shape table is bounded by the zone file,
+    so the points are matched against distinct shapes only and the lines are
+    multiplied back afterwards.
+    Columns: xmin, ymin, xmax, ymax, line_count, texts, pickups, hotness.
+    """
+    bounds = ["xmin", "ymin", "xmax", "ymax"]
+    shapes = zones_table(spark, folder).where("valid").groupBy(*bounds).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.array_sort(F.collect_set("rectangle")).alias("texts"),
+    )
+    # A text fixes its shape, so the first text names the shape uniquely.
+    keyed = shapes.withColumn("rectangle", F.col("texts")[0]).withColumn("valid", F.lit(True))
+    counts = count_points_in_zones(trip_points(read_trips(spark, folder)), keyed.select("rectangle", *bounds, "valid"))
+    out = keyed.join(counts.withColumnRenamed("hotness", "pickups"), "rectangle")
+    return out.select(*bounds, "line_count", "texts", "pickups", (F.col("pickups") * F.col("line_count")).alias("hotness")).orderBy(*bounds)
+
+
+ZONE_SHAPE_HOTNESS_SQL = _TRIP_POINTS + """,
+shapes AS (
+  SELECT xmin, ymin, xmax, ymax, CAST(count(*) AS BIGINT) AS line_count, list_sort(list(DISTINCT rectangle)) AS texts
+  FROM zones WHERE valid GROUP BY xmin, ymin, xmax, ymax),
+hits AS (
+  SELECT s.xmin, s.ymin, s.xmax, s.ymax, CAST(count(*) AS BIGINT) AS pickups
+  FROM parsed p JOIN shapes s ON s.xmin <= p.lon AND p.lon <= s.xmax AND s.ymin <= p.lat AND p.lat <= s.ymax
+  GROUP BY s.xmin, s.ymin, s.xmax, s.ymax)
+SELECT s.xmin, s.ymin, s.xmax, s.ymax, s.line_count, s.texts, h.pickups, h.pickups * s.line_count AS hotness
+FROM shapes s JOIN hits h ON s.xmin = h.xmin AND s.ymin = h.ymin AND s.xmax = h.xmax AND s.ymax = h.ymax
+ORDER BY s.xmin, s.ymin, s.xmax, s.ymax"""
