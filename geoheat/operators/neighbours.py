@@ -68,31 +68,48 @@ def block_size(grid: GridSpec, x, y, z):
     return (span(x, grid.x_min, grid.x_max) * span(y, grid.y_min, grid.y_max) * span(z, grid.z_min, grid.z_max)).cast("long")
 
 
-def cube_cells(spark, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Every cell of the study cube, as (x, y, z); N rows, generated by Spark."""
-    idx = F.col("id")
+def _cell_of_id(idx, grid: GridSpec) -> list:
+    """x, y, z columns of cube cell number `idx` (0 to N - 1)."""
     per_x = grid.ny * grid.nz
-    return spark.range(grid.n_cells).select(
+    return [
         (F.lit(grid.x_min) + (idx / per_x).cast("int")).cast("int").alias("x"),
         (F.lit(grid.y_min) + ((idx % per_x) / grid.nz).cast("int")).cast("int").alias("y"),
         (F.lit(grid.z_min) + (idx % grid.nz)).cast("int").alias("z"),
-    )
+    ]
+
+
+def cube_cells(spark, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Every cell of the study cube, as (x, y, z); N rows, generated by Spark."""
+    return spark.range(grid.n_cells).select(*_cell_of_id(F.col("id"), grid))
 
 
-def dense_neighborhood_sums(spark, counts: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+def keyed_cube_cells(key_rows: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
+    """Every cube cell once per row of `key_rows` (distinct keys): keys..., x, y, z.
+
+    Each key row generates its own N cells, so the rows are made where the key
+    rows sit, with no join; the result is N x (number of keys) rows.
+    """
+    keys = key_rows.columns
+    ids = key_rows.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(grid.n_cells - 1))).alias("_id"))
+    return ids.select(*keys, *_cell_of_id(F.col("_id"), grid))
+
+
+def dense_neighborhood_sums(spark, counts: DataFrame, grid: GridSpec = DEFAULT_GRID, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per cube cell, occupied or not: trips_cnt, sum_neighbour_trips and num_neighbors.
 
     Empty cells are zero-valued members of every block they fall in, so
-    num_neighbors is the block's size inside the cube.
+    num_neighbors is the block's size inside the cube. With `keys` (a month,
+    say), every key present in the counts gets its own full cube.
     """
-    sent = _scatter(counts, grid, ())
-    sums = sent.groupBy("x", "y", "z").agg(
+    sent = _scatter(counts, grid, keys)
+    sums = sent.groupBy(*keys, "x", "y", "z").agg(
         F.sum("trips_cnt").alias("sum_neighbour_trips"),
         F.max(F.when(F.col("is_centre"), F.col("trips_cnt"))).alias("trips_cnt"),
     )
-    cube = cube_cells(spark, grid)
-    joined = cube.join(sums, ["x", "y", "z"], "left")
+    cube = keyed_cube_cells(counts.select(*keys).distinct(), grid) if keys else cube_cells(spark, grid)
+    joined = cube.join(sums, [*keys, "x", "y", "z"], "left")
     return joined.select(
+        *keys,
         "x",
         "y",
         "z",

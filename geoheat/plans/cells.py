@@ -316,12 +316,12 @@ HOT_CELLS_DEDUPED_SQL = (
 
 # ------------------------------------------------------- dense weighting ---
 
-def dense_gi_scores(spark: SparkSession, cells: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Textbook Gi* of every cube cell: empty cells are zero-valued neighbours."""
-    counts = settle_counts(count_by_cell(cells))
-    moments = cell_moments(counts, grid)
-    dense = dense_neighborhood_sums(spark, counts, grid)
-    return score_gi_star(dense, moments)
+def dense_gi_scores(spark: SparkSession, cells: DataFrame, grid: GridSpec = DEFAULT_GRID, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Textbook Gi* of every cube cell (per key): empty cells are zero-valued neighbours."""
+    counts = settle_counts(count_by_cell(cells, keys))
+    moments = cell_moments(counts, grid, keys)
+    dense = dense_neighborhood_sums(spark, counts, grid, keys)
+    return score_gi_star(dense, moments, keys)
 
 
 def hot_cells_dense(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,6 +397,41 @@ _MONTH = (
 HOT_CELLS_BY_MONTH_SQL = _MONTH + R.top_select(TOP_K, keys=("month",))
 
 
+def hot_cells_dense_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Textbook Gi* top 50 cells of each pickup month, computed on that month alone.
+
+    Each month present in the trips gets its own full cube, empty cells being
+    zero-valued neighbours that can be scored themselves. The cube rows are
+    N per month (bounded by the grid and the months present, not by trips).
+    """
+    from geoheat.operators.gistar import top_k_per_group
+
+    scored = dense_gi_scores(spark, _month_cells(spark, folder), keys=("month",)).where(F.col("g_score").isNotNull())
+    return top_k_per_group(scored, ("month",), TOP_K).select("month", "rank", "x", "y", "z", "g_score")
+
+
+HOT_CELLS_DENSE_BY_MONTH_SQL = _MONTH + f""",
+cube AS (
+  SELECT m.month, CAST(a.x AS INTEGER) AS x, CAST(b.y AS INTEGER) AS y, CAST(c.z AS INTEGER) AS z
+  FROM (SELECT DISTINCT month FROM counts) m, range({DEFAULT_GRID.x_min}, {DEFAULT_GRID.x_max + 1}) a(x),
+       range({DEFAULT_GRID.y_min}, {DEFAULT_GRID.y_max + 1}) b(y), range(1, 32) c(z)),
+dense_neigh AS (
+  SELECT c.month, c.x, c.y, c.z, CAST(coalesce(sum(k.trips_cnt), 0) AS BIGINT) AS s,
+    CAST((least(c.x + 1, {DEFAULT_GRID.x_max}) - greatest(c.x - 1, {DEFAULT_GRID.x_min}) + 1)
+       * (least(c.y + 1, {DEFAULT_GRID.y_max}) - greatest(c.y - 1, {DEFAULT_GRID.y_min}) + 1)
+       * (least(c.z + 1, 31) - greatest(c.z - 1, 1) + 1) AS BIGINT) AS w
+  FROM cube c LEFT JOIN counts k
+    ON k.month = c.month AND k.x BETWEEN c.x - 1 AND c.x + 1 AND k.y BETWEEN c.y - 1 AND c.y + 1 AND k.z BETWEEN c.z - 1 AND c.z + 1
+  GROUP BY c.month, c.x, c.y, c.z),
+dense_scores AS (
+  SELECT d.month, d.x, d.y, d.z,
+    CASE WHEN m.std * sqrt((CAST(m.n_cells AS DOUBLE) * CAST(w AS DOUBLE) - CAST(w AS DOUBLE) * CAST(w AS DOUBLE)) / (CAST(m.n_cells AS DOUBLE) - 1.0)) > 0
+      THEN (CAST(s AS DOUBLE) - m.mean * CAST(w AS DOUBLE))
+        / (m.std * sqrt((CAST(m.n_cells AS DOUBLE) * CAST(w AS DOUBLE) - CAST(w AS DOUBLE) * CAST(w AS DOUBLE)) / (CAST(m.n_cells AS DOUBLE) - 1.0))) END AS g_score
+  FROM dense_neigh d JOIN moments m ON d.month = m.month)
+""" + R.top_select(TOP_K, source="(SELECT * FROM dense_scores WHERE g_score IS NOT NULL)", keys=("month",))
+
+
 def hot_cell_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Per grid location: in how many months' top 50 it appears, and its best rank."""
     monthly = hot_cells_by_month(spark, folder)
