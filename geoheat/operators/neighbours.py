@@ -86,12 +86,22 @@ def cube_cells(spark, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
 def keyed_cube_cells(key_rows: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Every cube cell once per row of `key_rows` (distinct keys): keys..., x, y, z.
 
-    Each key row generates its own N cells, so the rows are made where the key
-    rows sit, with no join; the result is N x (number of keys) rows.
+    The few key rows would sit in one partition, so each key is first cut into
+    its x slices (a few rows per key), the slices are dealt over up to nx
+    partitions, and each slice then generates its y x z cells where it sits.
+    No join is involved; the result is N x (number of keys) rows.
     """
     keys = key_rows.columns
-    ids = key_rows.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(grid.n_cells - 1))).alias("_id"))
-    return ids.select(*keys, *_cell_of_id(F.col("_id"), grid))
+    parts = max(1, min(grid.nx, key_rows.sparkSession.sparkContext.defaultParallelism))
+    slices = key_rows.select(*keys, F.explode(F.sequence(F.lit(grid.x_min), F.lit(grid.x_max))).alias("x")).repartition(parts)
+    per_slice = grid.ny * grid.nz
+    ids = slices.select(*keys, "x", F.explode(F.sequence(F.lit(0), F.lit(per_slice - 1))).alias("_id"))
+    return ids.select(
+        *keys,
+        F.col("x").cast("int").alias("x"),
+        (F.lit(grid.y_min) + (F.col("_id") / grid.nz).cast("int")).cast("int").alias("y"),
+        (F.lit(grid.z_min) + (F.col("_id") % grid.nz)).cast("int").alias("z"),
+    )
 
 
 def dense_neighborhood_sums(spark, counts: DataFrame, grid: GridSpec = DEFAULT_GRID, keys: tuple[str, ...] = ()) -> DataFrame:
