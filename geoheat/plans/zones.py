@@ -364,3 +364,78 @@ hits AS (
 SELECT s.xmin, s.ymin, s.xmax, s.ymax, s.line_count, s.texts, h.pickups, h.pickups * s.line_count AS hotness
 FROM shapes s JOIN hits h ON s.xmin = h.xmin AND s.ymin = h.ymin AND s.xmax = h.xmax AND s.ymax = h.ymax
 ORDER BY s.xmin, s.ymin, s.xmax, s.ymax"""
+
+
+def hot_zone_gi_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Gi* of every distinct valid zone text over the graph of touching or overlapping zones.
+
+    A zone's value is the trip rows whose pickup lies inside it (once per
+    text, however many lines repeat it); its block is itself plus every other
+    zone text whose rectangle touches or overlaps it, each with weight 1; the
+    moments are taken over all zone texts, empty ones included. A high score
+    marks a zone that, with its neighbours, is much busier than zones are on
+    average. Neighbour pairs come from the binned overlap search, so no zone
+    is tested against every other; after the one pass over the trips, all
+    steps are bounded by the zone file.
+    Columns: rectangle, pickups, overlapping_zones, block_pickups, g_score,
+    ordered by g_score (highest first, undefined last), then text.
+    """
+    from geoheat.operators.gistar import gi_star_expr
+    from geoheat.operators.rangejoin import overlap_pairs
+    from geoheat.session import ensure_checkpoint_dir
+
+    z = zones_table(spark, folder).where("valid").select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
+    z = z.dropDuplicates(["rectangle"])
+    counts = count_points_in_zones(trip_points(read_trips(spark, folder)), z)
+    values = z.select("rectangle").join(counts, "rectangle", "left").select(
+        "rectangle", F.coalesce("hotness", F.lit(0).cast("long")).alias("pickups")
+    )
+    # One row per zone text, used three times (block sums, output, moments):
+    # written once so the trips are scanned and matched once.
+    ensure_checkpoint_dir(spark)
+    values = values.checkpoint()
+    pairs = overlap_pairs(z.select("rectangle", "xmin", "ymin", "xmax", "ymax"))
+    both_ways = pairs.select(F.col("rect_a").alias("rectangle"), F.col("rect_b").alias("other")).unionByName(
+        pairs.select(F.col("rect_b").alias("rectangle"), F.col("rect_a").alias("other"))
+    )
+    others = both_ways.join(values.select(F.col("rectangle").alias("other"), F.col("pickups").alias("p")), "other")
+    nb = others.groupBy("rectangle").agg(F.count(F.lit(1)).alias("overlapping_zones"), F.sum("p").alias("other_pickups"))
+    out = values.join(nb, "rectangle", "left").select(
+        "rectangle",
+        "pickups",
+        F.coalesce("overlapping_zones", F.lit(0).cast("long")).alias("overlapping_zones"),
+        (F.col("pickups") + F.coalesce("other_pickups", F.lit(0).cast("long"))).alias("block_pickups"),
+    )
+    sq = F.col("pickups").cast("decimal(38,0)") * F.col("pickups").cast("decimal(38,0)")
+    m = values.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pickups").alias("sum_x"), F.sum(sq).alias("sum_sq")
+    ).select(F.struct("n", "sum_x", "sum_sq").alias("m")).scalar()
+    n_d = m["n"].cast("double")
+    mean = m["sum_x"].cast("double") / n_d
+    std = F.sqrt(F.greatest(m["sum_sq"].cast("double") / n_d - mean * mean, F.lit(0.0)))
+    n_defined = F.when(m["n"] > 1, m["n"])
+    g = gi_star_expr(F.col("block_pickups"), F.col("overlapping_zones") + 1, n_defined, mean, std)
+    return out.withColumn("g_score", g).orderBy(F.col("g_score").desc_nulls_last(), "rectangle")
+
+
+HOT_ZONE_GI_SCORES_SQL = _TRIP_POINTS + """,
+dz AS (SELECT DISTINCT rectangle, xmin, ymin, xmax, ymax FROM zones WHERE valid),
+v AS (
+  SELECT d.rectangle, CAST(count(p.lon) AS BIGINT) AS pickups
+  FROM dz d LEFT JOIN parsed p ON d.xmin <= p.lon AND p.lon <= d.xmax AND d.ymin <= p.lat AND p.lat <= d.ymax
+  GROUP BY d.rectangle),
+m AS (
+  SELECT CAST(count(*) AS DOUBLE) AS n, CAST(sum(pickups) AS DOUBLE) / count(*) AS mean,
+    sqrt(greatest(CAST(sum(pickups * pickups) AS DOUBLE) / count(*)
+      - (CAST(sum(pickups) AS DOUBLE) / count(*)) * (CAST(sum(pickups) AS DOUBLE) / count(*)), 0.0)) AS std
+  FROM v),
+nb AS (
+  SELECT a.rectangle, CAST(count(*) AS DOUBLE) AS w, CAST(sum(vb.pickups) AS BIGINT) AS s
+  FROM dz a JOIN dz b ON a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax
+  JOIN v vb ON vb.rectangle = b.rectangle
+  GROUP BY a.rectangle)
+SELECT v.rectangle, v.pickups, CAST(nb.w - 1 AS BIGINT) AS overlapping_zones, nb.s AS block_pickups,
+  CASE WHEN m.n > 1 AND m.std * sqrt((m.n * nb.w - nb.w * nb.w) / (m.n - 1.0)) > 0
+    THEN (CAST(nb.s AS DOUBLE) - m.mean * nb.w) / (m.std * sqrt((m.n * nb.w - nb.w * nb.w) / (m.n - 1.0))) END AS g_score
+FROM v JOIN nb USING (rectangle) CROSS JOIN m
+ORDER BY g_score DESC NULLS LAST, v.rectangle"""
