@@ -96,10 +96,11 @@ def plan_zone_side(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis:
     n = (F.col("bx1") - F.col("bx0") + 1).cast("long") * (F.col("by1") - F.col("by0") + 1).cast("long")
     row = z.agg(
         F.sum(F.when(F.col("level").isNotNull(), n)).alias("n"),
-        F.array_sort(F.collect_set("level")).alias("levels"),
+        F.bit_or(F.expr("shiftleft(1L, level)")).alias("levels"),
         F.count(F.when(F.col("level").isNull(), F.lit(1))).alias("rest"),
     ).first()
-    return int(row["n"] or 0), list(row["levels"] or []), int(row["rest"] or 0)
+    mask = int(row["levels"] or 0)
+    return int(row["n"] or 0), [lv for lv in range(MAX_LEVELS) if mask >> lv & 1], int(row["rest"] or 0)
 
 
 def point_bins(points: DataFrame, levels: list[int], bin_size: float = 0.01, lon: str = "lon", lat: str = "lat") -> DataFrame:
