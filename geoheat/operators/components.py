@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 
 from geoheat.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """(id, component) for every vertex: component = the smallest id of its group.
 
     `vertices` has column id; `edges` has src and dst (either direction is
-    enough). Ids may be any orderable type.
+    enough). Ids may be any orderable type. Labels only ever decrease, so the
+    rounds always end; by default they run until no label changes. A caller
+    may set `max_rounds` as a budget: reaching it without convergence raises
+    an error rather than returning unfinished labels.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")
+        rounds += 1
         offers = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
         best = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.id"), "left")

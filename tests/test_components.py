@@ -33,3 +33,13 @@ def test_random_graph_with_long_chain(spark):
     e = spark.createDataFrame(edges, "src long, dst long")
     got = {r["id"]: r["component"] for r in connected_components(vertices, e).collect()}
     assert got == _union_find(n, edges)
+
+
+def test_budget_too_small_raises_instead_of_partial_labels(spark):
+    import pytest
+
+    # A chain whose far end needs several rounds to receive label 0.
+    vertices = spark.createDataFrame([(v,) for v in range(64)], "id long")
+    e = spark.createDataFrame([(i, i + 1) for i in range(63)], "src long, dst long")
+    with pytest.raises(RuntimeError):
+        connected_components(vertices, e, max_rounds=1).collect()
