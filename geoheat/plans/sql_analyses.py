@@ -19,45 +19,80 @@ from geoheat.sources import read_trips, read_zone_rects
 
 MAX_BINS_PER_ZONE = 4096
 BROADCAST_BIN_LIMIT = 2_000_000
+# Bin widths in degrees: level 0 is the 0.01-degree grid, level 1 bins zones
+# too wide for it (up to about 40 degrees a side within MAX_BINS_PER_ZONE).
+LEVEL_WIDTHS = (0.01, 0.64)
+
+
+def _bin(v: str, width: float) -> str:
+    """SQL bin index of `v` at `width`, null beyond the integer range."""
+    return f"CASE WHEN abs({v} / {width}D) < 2147483647D THEN CAST(floor({v} / {width}D) AS INT) END"
+
+
+def _bins_at(width: float) -> str:
+    nx = f"(CAST({_bin('r.xmax', width)} AS DOUBLE) - {_bin('r.xmin', width)} + 1)"
+    ny = f"(CAST({_bin('r.ymax', width)} AS DOUBLE) - {_bin('r.ymin', width)} + 1)"
+    return f"{nx} * {ny}"
+
 
 ZONE_BINS_SQL = f"""
 WITH zs AS (
   SELECT rectangle, r.xmin, r.ymin, r.xmax, r.ymax,
-    (cell_x(r.xmax) - cell_x(r.xmin) + 1) * (cell_y(r.ymax) - cell_y(r.ymin) + 1) AS n_bins
+    CASE WHEN {_bins_at(LEVEL_WIDTHS[0])} <= {MAX_BINS_PER_ZONE} THEN 0
+         WHEN {_bins_at(LEVEL_WIDTHS[1])} <= {MAX_BINS_PER_ZONE} THEN 1 END AS level
   FROM (SELECT rectangle, parse_rect(rectangle) AS rect FROM {{zones}}) LATERAL VIEW inline(array(rect)) r
-  WHERE r.xmin <= r.xmax AND r.ymin <= r.ymax)
-SELECT rectangle, xmin, ymin, xmax, ymax, n_bins,
-  coalesce(n_bins <= {MAX_BINS_PER_ZONE}, false) AS binned,
-  cell_x(xmin) AS bx0, cell_x(xmax) AS bx1, cell_y(ymin) AS by0, cell_y(ymax) AS by1
-FROM zs"""
+  WHERE r.xmin <= r.xmax AND r.ymin <= r.ymax),
+zl AS (
+  SELECT rectangle, xmin, ymin, xmax, ymax, level,
+    CASE level WHEN 0 THEN {_bin('xmin', LEVEL_WIDTHS[0])} WHEN 1 THEN {_bin('xmin', LEVEL_WIDTHS[1])} END AS bx0,
+    CASE level WHEN 0 THEN {_bin('xmax', LEVEL_WIDTHS[0])} WHEN 1 THEN {_bin('xmax', LEVEL_WIDTHS[1])} END AS bx1,
+    CASE level WHEN 0 THEN {_bin('ymin', LEVEL_WIDTHS[0])} WHEN 1 THEN {_bin('ymin', LEVEL_WIDTHS[1])} END AS by0,
+    CASE level WHEN 0 THEN {_bin('ymax', LEVEL_WIDTHS[0])} WHEN 1 THEN {_bin('ymax', LEVEL_WIDTHS[1])} END AS by1
+  FROM zs)
+SELECT *, CAST((CAST(bx1 AS BIGINT) - bx0 + 1) * (CAST(by1 AS BIGINT) - by0 + 1) AS BIGINT) AS n_bins FROM zl"""
 
 HOT_ZONES_STATEMENT = """
 WITH pts AS (
   SELECT p.lon, p.lat
   FROM (SELECT parse_point(pickup_point) AS point FROM {trips}) LATERAL VIEW inline(array(point)) p),
+pk AS (
+  SELECT lon, lat, k.level, k.bx, k.by FROM pts LATERAL VIEW inline(array({point_keys})) k),
 zb AS (
-  SELECT rectangle, xmin, ymin, xmax, ymax, bx, by FROM zone_shapes
+  SELECT rectangle, xmin, ymin, xmax, ymax, level, bx, by FROM zone_shapes
   LATERAL VIEW explode(sequence(bx0, bx1)) AS bx
   LATERAL VIEW explode(sequence(by0, by1)) AS by
-  WHERE binned),
+  WHERE level IS NOT NULL),
 pairs AS (
-  SELECT {hint} zb.rectangle FROM pts JOIN zb ON cell_x(pts.lon) = zb.bx AND cell_y(pts.lat) = zb.by
-  WHERE rect_contains(zb.xmin, zb.ymin, zb.xmax, zb.ymax, pts.lon, pts.lat)
+  SELECT {hint} zb.rectangle FROM pk JOIN zb ON pk.level = zb.level AND pk.bx = zb.bx AND pk.by = zb.by
+  WHERE rect_contains(zb.xmin, zb.ymin, zb.xmax, zb.ymax, pk.lon, pk.lat)
   UNION ALL
-  SELECT z.rectangle FROM pts JOIN (SELECT * FROM zone_shapes WHERE NOT binned) z
+  SELECT z.rectangle FROM pts JOIN (SELECT * FROM zone_shapes WHERE level IS NULL) z
     ON rect_contains(z.xmin, z.ymin, z.xmax, z.ymax, pts.lon, pts.lat))
 SELECT rectangle, count(*) AS hotness FROM pairs GROUP BY rectangle ORDER BY rectangle"""
 
 
 def sql_hot_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Hot-zone counts from one SQL statement over views of the trips and zone lines."""
+    """Hot-zone counts from one SQL statement over views of the trips and zone lines.
+
+    One small query over the zone lines gives their bin count (broadcast only
+    within BROADCAST_BIN_LIMIT) and the bin levels in use, so each point gets
+    one key per level in use. Only zones too wide for every level (beyond
+    about 40 degrees a side) are tested against every point; such a zone
+    contains most points, so that test costs about as much as its output.
+    """
     register_sql_functions(spark)
     read_trips(spark, folder).createOrReplaceTempView("trips")
     read_zone_rects(spark, folder).createOrReplaceTempView("zone_lines")
     spark.sql(ZONE_BINS_SQL.format(zones="zone_lines")).createOrReplaceTempView("zone_shapes")
-    n = spark.sql("SELECT coalesce(sum(n_bins), 0) AS n FROM zone_shapes WHERE binned").first()["n"]
-    hint = "/*+ BROADCAST(zb) */" if n <= BROADCAST_BIN_LIMIT else ""
-    return spark.sql(HOT_ZONES_STATEMENT.format(trips="trips", hint=hint))
+    plan = spark.sql(
+        "SELECT coalesce(sum(n_bins), 0) AS n, coalesce(bit_or(shiftleft(1L, level)), 0) AS mask FROM zone_shapes"
+    ).first()
+    levels = [lv for lv in range(len(LEVEL_WIDTHS)) if int(plan["mask"]) >> lv & 1] or [0]
+    point_keys = ", ".join(
+        f"named_struct('level', {lv}, 'bx', {_bin('lon', LEVEL_WIDTHS[lv])}, 'by', {_bin('lat', LEVEL_WIDTHS[lv])})" for lv in levels
+    )
+    hint = "/*+ BROADCAST(zb) */" if plan["n"] <= BROADCAST_BIN_LIMIT else ""
+    return spark.sql(HOT_ZONES_STATEMENT.format(trips="trips", hint=hint, point_keys=point_keys))
 
 
 SQL_HOT_ZONES_SQL = HOT_ZONE_ANALYSIS_SQL

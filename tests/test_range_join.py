@@ -68,3 +68,25 @@ def test_overlap_pairs_match_brute_force(spark):
             if p[0] <= q[2] and q[0] <= p[2] and p[1] <= q[3] and q[1] <= p[3]:
                 exp.append((a, b))
     assert got == exp
+
+
+def test_sql_statement_bins_wide_zones(spark, tmp_path):
+    from geoheat.plans.sql_analyses import sql_hot_zones
+
+    rng = random.Random(7)
+    points = [(round(rng.uniform(-80, -60), 3), round(rng.uniform(30, 50), 3)) for _ in range(300)]
+    points += [(-74.0, 40.0)] * 3
+    # A small zone (0.01-degree bins), an 18-degree one (coarse bins) and a
+    # 60-degree one (too wide for any level, matched by the exact fallback).
+    zones = [(-74.0, 40.0, -73.9, 40.1), (-79.0, 31.0, -61.0, 49.0), (-100.0, 0.0, -40.0, 80.0), (-75.0, 39.0, -70.0, 45.0)]
+    trips = spark.createDataFrame([(i, f"({x},{y})") for i, (x, y) in enumerate(points)], "trip_id long, pickup_point string")
+    trips.write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    texts = [f"{a},{b},{c},{d}" for a, b, c, d in zones]
+    spark.createDataFrame(list(enumerate(texts, 1)), "zone_line long, rectangle string").write.parquet(str(tmp_path / "zone_rects.parquet"))
+    got = {r["rectangle"]: r["hotness"] for r in sql_hot_zones(spark, str(tmp_path)).collect()}
+    expected = {}
+    for t, (zi, _) in zip(texts, enumerate(zones)):
+        n = sum(1 for _ in _brute(points, [zones[zi]]))
+        if n:
+            expected[t] = n
+    assert got == expected
