@@ -71,12 +71,14 @@ def _with_level(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> Da
     )
     fits = (F.abs("_qx0") < lim) & (F.abs("_qx1") < lim) & (F.abs("_qy0") < lim) & (F.abs("_qy1") < lim)
     z = z.withColumn("level", F.when(fits, F.col("level")))
+    # Bin bounds only where a level fits: elsewhere they would overflow an int.
+    binned = F.col("level").isNotNull()
     z = z.withColumns(
         {
-            "bx0": F.floor("_qx0").cast("int"),
-            "bx1": F.floor("_qx1").cast("int"),
-            "by0": F.floor("_qy0").cast("int"),
-            "by1": F.floor("_qy1").cast("int"),
+            "bx0": F.when(binned, F.floor("_qx0").cast("int")),
+            "bx1": F.when(binned, F.floor("_qx1").cast("int")),
+            "by0": F.when(binned, F.floor("_qy0").cast("int")),
+            "by1": F.when(binned, F.floor("_qy1").cast("int")),
         }
     )
     return z.drop("_qx0", "_qx1", "_qy0", "_qy1")

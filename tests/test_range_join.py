@@ -90,3 +90,11 @@ def test_sql_statement_bins_wide_zones(spark, tmp_path):
         if n:
             expected[t] = n
     assert got == expected
+
+
+def test_zone_beyond_bin_range_is_matched_exactly(spark):
+    # A point zone at 1e10 degrees: no bin level holds it, so it takes the exact path.
+    trips = spark.createDataFrame([("(1e10,1e10)",), ("(1,1)",), ("(1e10,1e10)",)], "pickup_point string")
+    zones = parse_zones(spark.createDataFrame([("1e10,1e10,1e10,1e10",), ("0,0,2,2",)], "rectangle string"))
+    got = [(r["rectangle"], r["hotness"]) for r in hot_zones(trips, zones).collect()]
+    assert got == [("0,0,2,2", 1), ("1e10,1e10,1e10,1e10", 2)]
