@@ -1,7 +1,7 @@
 """Language of texts, and of the spans of a text that mixes languages.
 
 The script of a word's letters narrows the languages it can be in. Counts of
-letter n-grams per language, learned from labelled texts, score the rest. The
+letter trigrams per language, learned from labelled texts, score the rest. The
 Viterbi path over the words, with a penalty for each change of language, labels
 the spans; the language that holds most letters is the text's.
 """
@@ -18,17 +18,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoheat.llm.shingles import mixed
 from geoheat.llm.text import read_columns
 from geoheat.llm.tokens import REMEMBERED, chunks
 
 UNDETERMINED = "und"
 #: Labelled texts learned from, at most about so many, chosen by a hash of their text.
-TRAINING_TEXTS = 20_000
-#: The most frequent letter n-grams kept in the model.
-MODEL_GRAMS = 50_000
+TRAINING_TEXTS = 4_000
+#: Hash buckets for letter trigrams.
+BUCKETS = 1 << 16
 #: What a change of language costs, in units of log-probability.
 SWITCH_PENALTY = 12.0
-#: A word's n-grams overlap, so each counts for less than an independent one.
+#: A word's trigrams overlap, so each counts for less than an independent one.
 GRAM_WEIGHT = 0.4
 #: What a language loses for a word in a script it is not written in.
 OUTSIDE_SCRIPT = 1000.0
@@ -58,75 +59,71 @@ def script(letter: str) -> str:
     return next((name for name, ranges in SCRIPTS.items() if any(a <= code <= b for a, b in ranges)), "other")
 
 
-def grams(word: str) -> list[str]:
-    """Letter n-grams of one to three, with the word's ends marked."""
-    marked = f"^{word}$"
-    return [marked[i : i + n] for n in (1, 2, 3) for i in range(len(marked) - n + 1)] + [marked]
+def gram_buckets(words: list[str]) -> np.ndarray:
+    """Hash buckets of the words' letter trigrams, ends marked; a word of n letters has n of them."""
+    marked = np.frombuffer(("^" + "$^".join(words) + "$").encode("utf-32-le"), "<u4").astype("uint64")
+    hashes = mixed(marked[:-2] + (marked[1:-1] << np.uint64(21)) + (marked[2:] << np.uint64(42))) % np.uint64(BUCKETS)
+    ends = np.cumsum([len(w) + 2 for w in words])
+    inside = np.ones(len(marked), bool)
+    inside[ends - 1] = inside[ends - 2] = False
+    return hashes[inside[:-2]].astype("int64")
 
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of n-grams per language, and the languages each script is used for."""
+    """Log-probabilities of letter trigrams per language, and the languages each script is used for."""
 
     languages: list[str]
-    #: Each n-gram's row in `scores`; row 0 is for those not seen.
-    rows: dict[str, int]
     scores: np.ndarray
     scripts: dict[str, np.ndarray]
 
     def chunk_scores(self, texts: list[str]) -> np.ndarray:
         """A row per text: its log-probability in each language against the best one, then its letters."""
-        words = [(i, w) for i, t in enumerate(texts) for w in LETTERS.findall(t.lower())]
+        found = [LETTERS.findall(t.lower()) for t in texts]
+        words = [w for own in found for w in own]
         total = np.zeros((len(texts), len(self.languages) + 1), "float32")
         if not words:
             return total
-        found = [grams(w) for _, w in words]
-        counts = np.array([len(g) for g in found])
-        rows = np.array([self.rows.get(g, 0) for own in found for g in own])
-        own = np.add.reduceat(self.scores[rows], np.cumsum(counts) - counts)
-        letters = np.array([len(w) for _, w in words])
-        own *= (GRAM_WEIGHT / np.maximum(1, letters / 6))[:, None]
-        scripts = np.array(["Latin" if w.isascii() else script(w[0]) for _, w in words])
+        letters = np.array([len(w) for w in words])
+        own = GRAM_WEIGHT * np.add.reduceat(self.scores[gram_buckets(words)], np.cumsum(letters) - letters)
+        script_of = {letter: script(letter) for letter in {w[0] for w in words}}
+        scripts = np.array([script_of[w[0]] for w in words])
         for name, used in self.scripts.items():
             own[np.ix_(scripts == name, ~used)] -= OUTSIDE_SCRIPT
-        owner = np.array([i for i, _ in words])
-        np.add.at(total, owner, np.column_stack([own, letters]).astype("float32"))
+        np.add.at(total, np.repeat(np.arange(len(texts)), [len(f) for f in found]), np.column_stack([own, letters]).astype("float32"))
         total[:, :-1] -= total[:, :-1].max(axis=1, keepdims=True)
         return total
 
 
-def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS, max_grams: int = MODEL_GRAMS) -> LanguageModel:
+def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
     """A model from columns text and lang; rows with a null in either are ignored."""
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, texts / max(1, labelled.select("lang").count()))
+    share = min(1.0, texts / max(1, labelled.count()))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words: Counter = Counter()
         for batch in batches:
-            for text, lang in zip(batch["text"], batch["lang"]):
-                words.update((lang, w) for w in LETTERS.findall(text.lower()))
-        found: Counter = Counter()
-        for (lang, word), n in words.items():
-            for g in grams(word):
-                found[lang, g] += n
-            found[lang, "script " + script(word[0])] += n
-        yield pd.DataFrame([(lang, g, n) for (lang, g), n in found.items()], columns=["lang", "gram", "n"])
-
-    counts = chosen.select("text", "lang").mapInPandas(count, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    by_gram = counts.groupBy("gram").agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-    top = by_gram.orderBy(F.col("gram").startswith("script ").desc(), F.desc("total"), "gram").limit(max_grams).collect()
-    languages = sorted({lang for r in top for lang in r["by"]})
-    table = {r["gram"]: np.array([r["by"].get(lang, 0) for lang in languages], float) for r in top}
-    scripts = {g.removeprefix("script "): n for g, n in table.items() if g.startswith("script ")}
-    table = {g: n for g, n in table.items() if not g.startswith("script ")}
-    seen = np.array([np.zeros(len(languages)), *table.values()]) + 0.5
-    return LanguageModel(
-        languages,
-        {g: i + 1 for i, g in enumerate(table)},
-        np.log(seen / seen.sum(axis=0)) if languages else seen,
-        {name: n >= 0.001 * n.sum() for name, n in scripts.items()},
+            for lang, own in batch.groupby("lang")["text"]:
+                if words := LETTERS.findall(" ".join(own).lower()):
+                    buckets, n = np.unique(gram_buckets(words), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "script": "", "bucket": buckets, "n": n})
+                    for letter, k in Counter(w[0] for w in words).items():
+                        yield pd.DataFrame({"lang": [lang], "script": [script(letter)], "bucket": [0], "n": [k]})
+
+    counted = (
+        chosen.select("text", "lang").mapInPandas(count, "lang string, script string, bucket int, n long")
+        .groupBy("lang", "script", "bucket").agg(F.sum("n").alias("n")).toPandas()
     )
+    languages = sorted(counted["lang"].unique())
+    seen = np.full((BUCKETS, len(languages)), 0.5)
+    scripts: dict[str, np.ndarray] = {}
+    for i, lang in enumerate(languages):
+        own = counted[counted["lang"] == lang]
+        grams = own[own["script"] == ""]
+        seen[grams["bucket"], i] += grams["n"]
+        for name, n in own.loc[own["script"] != "", ["script", "n"]].itertuples(index=False):
+            scripts.setdefault(name, np.zeros(len(languages)))[i] = n
+    return LanguageModel(languages, np.log(seen / seen.sum(axis=0)), {k: n >= 0.001 * n.sum() for k, n in scripts.items()})
 
 
 def best_paths(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:

@@ -1,10 +1,9 @@
 """Near-duplicate documents: a Jaccard join over word shingles, by token groups.
 
-Similar documents are put into groups. Within a group, a document that resembles
-the most typical ones joins their cluster; each cluster keeps the union of its
-members' shingles. A document can only resemble a member of a cluster whose
-union holds enough of its own shingles, so only those clusters are opened and
-compared one by one.
+Documents that may be similar are put into one group, and within it those found
+similar into clusters. Each cluster has the union of its members' shingles. A
+document can only resemble a member of a cluster whose union holds enough of its
+own shingles, so only those clusters are opened and compared one by one.
 
 Groups come from min-hash bands: documents with a similarity of 0.8 agree on
 at least one of BANDS bands but for one pair in two billion, and more similar ones
@@ -14,7 +13,7 @@ member, whatever their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,6 @@ from pyspark.sql import functions as F
 
 from geoheat.llm.shingles import PLACE, mixed, shingle_sets
 from geoheat.llm.text import read_columns
-from geoheat.operators.components import connected_components
 from geoheat.session import ensure_checkpoint_dir
 
 #: Least similarity of linked documents, in hundredths.
@@ -55,39 +53,56 @@ def link_similar(ids: np.ndarray, sets: list[np.ndarray], similarity: int = SIMI
     distinct, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(len(distinct), bool)
 
-    def overlap(*rows: int) -> np.ndarray:
+    def overlap(rows: Iterable[int]) -> np.ndarray:
         """Shingles each set shares with the union of the given ones."""
         marked[:] = False
         for r in rows:
             marked[tokens[starts[r] : starts[r] + sizes[r]]] = True
         return np.add.reduceat(marked[tokens].astype("int32"), starts)
 
-    def similar_to(row: int) -> np.ndarray:
-        shared = overlap(row)
-        return 100 * shared >= similarity * (sizes + sizes[row] - shared)
+    def similar(shared: np.ndarray | int, row: int, others: np.ndarray | int) -> np.ndarray:
+        return 100 * shared >= similarity * (sizes[others] + sizes[row] - shared)
 
     _, cluster = np.unique(ids, return_inverse=True)  # by id at first
-    joined = np.zeros(len(sets), bool)
-    typical = np.add.reduceat(np.bincount(tokens)[tokens], starts) / sizes
-    centres = []
-    for row in np.argsort(-typical, kind="stable"):
-        if not joined[row]:
-            near = similar_to(row)
-            cluster[np.isin(cluster, cluster[near])] = cluster[row]
-            joined |= near
-            centres.append(row)
-    for c in np.unique(cluster) if len(centres) > 1 else ():
-        members = np.flatnonzero(cluster == c)
+    for keys in min_hash_bands(sets).T:
+        order = np.argsort(keys, kind="stable")
+        same = np.flatnonzero(keys[order][1:] == keys[order][:-1])
+        for a, b in zip(order[same], order[same + 1]):
+            if cluster[a] != cluster[b] and similar(len(np.intersect1d(sets[a], sets[b], assume_unique=True)), a, b):
+                cluster[cluster == cluster[b]] = cluster[a]
+    # Of any two clusters, one is not the largest.
+    labels, members_of = np.unique(cluster, return_counts=True)
+    for label in np.delete(labels, members_of.argmax()):
+        members = np.flatnonzero(cluster == label)
         if not len(members):
-            continue
-        # Sets of other clusters that the union covers well enough to resemble a member.
-        for row in np.flatnonzero((100 * overlap(*members) >= similarity * sizes) & (cluster != c)):
-            if cluster[row] != cluster[members[0]] and similar_to(row)[members].any():
+            continue  # joined another one meanwhile
+        # Only sets that the union covers well enough can resemble a member.
+        for row in np.flatnonzero((100 * overlap(members) >= similarity * sizes) & (cluster != label)):
+            if cluster[row] != cluster[members[0]] and similar(overlap([row])[members], row, members).any():
                 cluster[cluster == cluster[row]] = cluster[members[0]]
     least = pd.Series(ids).groupby(cluster).transform("min")
     return least.to_numpy()
 
 
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """(id, group) of every end of `edges` (src, dst): the smallest id it is connected to.
+
+    In each round a vertex links all its neighbours to the smallest of them, until
+    only stars are left. Rounds move each link three times and end after about the
+    logarithm of the longest path.
+    """
+    before = None
+    while True:
+        both = edges.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*")
+        least = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("group"))
+        hung = both.join(least, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("group").alias("dst"))
+        edges = hung.where("src > dst").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == before:
+            return edges.select(F.explode(F.array("src", "dst")).alias("id"), F.col("dst").alias("group")).distinct()
+        before = now
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of each document: doc_id, n_shingles and component_id.
 
@@ -135,9 +150,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = sketches.join(sets, ["k1", "k2"]).where(F.col("doc_id") == F.col("id"))
     keys = members.select("id", F.explode_outer("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    edges = keys.join(shared, "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct().checkpoint()
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = connected_components(ends, edges).withColumnRenamed("component", "group")
+    edges = keys.join(shared, "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
+    groups = smallest_reachable(edges)
     linked = docs.join(groups, F.col("doc_id") == F.col("id")).select("id", "text", "group").groupBy("group").applyInPandas(link, "id long, component long")
     return (
         rows.join(sets, ["k1", "k2"], "left")
