@@ -21,11 +21,11 @@ from pyspark.sql import SparkSession
 
 from geoheat.functions.parse import NUMBER_PATTERN, TIME_PATTERN
 
-# Spark SQL string literals treat backslash as an escape; the patterns use none.
+# The patterns stand in raw literals, in which a backslash is no escape.
 SQL_FUNCTIONS = [
     "CREATE OR REPLACE TEMPORARY FUNCTION strip_parens(s STRING) RETURNS STRING RETURN translate(s, '()', '')",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION decimal_value(s STRING) RETURNS DOUBLE RETURN
-        CASE WHEN trim(s) RLIKE '{NUMBER_PATTERN}'
+        CASE WHEN trim(s) RLIKE r'{NUMBER_PATTERN}'
               AND abs(try_cast(trim(s) AS DOUBLE)) < CAST('Infinity' AS DOUBLE)
              THEN try_cast(trim(s) AS DOUBLE) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION parse_point(p STRING) RETURNS STRUCT<lon: DOUBLE, lat: DOUBLE> RETURN
@@ -43,7 +43,7 @@ SQL_FUNCTIONS = [
     """CREATE OR REPLACE TEMPORARY FUNCTION rect_contains(xmin DOUBLE, ymin DOUBLE, xmax DOUBLE, ymax DOUBLE,
         lon DOUBLE, lat DOUBLE) RETURNS BOOLEAN RETURN xmin <= lon AND lon <= xmax AND ymin <= lat AND lat <= ymax""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION pickup_time(s STRING) RETURNS TIMESTAMP_NTZ RETURN
-        CASE WHEN trim(s) RLIKE '{TIME_PATTERN}' THEN try_cast(trim(s) AS TIMESTAMP_NTZ) END""",
+        CASE WHEN trim(s) RLIKE r'{TIME_PATTERN}' THEN try_cast(trim(s) AS TIMESTAMP_NTZ) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION cell_x(lon DOUBLE) RETURNS INT RETURN
         CASE WHEN abs(lon / 1e-2) < 2147483647D THEN CAST(floor(lon / 1e-2) AS INT) END""",
     """CREATE OR REPLACE TEMPORARY FUNCTION cell_y(lat DOUBLE) RETURNS INT RETURN

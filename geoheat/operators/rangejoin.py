@@ -183,10 +183,11 @@ def overlap_pairs(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: i
     once and no distinct step is needed.
     """
     z = zones.withColumn("valid", F.lit(True))
-    levels = sorted({r["level"] for r in _with_level(z, bin_size, max_bins_per_axis).select("level").distinct().collect() if r["level"] is not None})
+    in_use = {r["level"] for r in _with_level(z, bin_size, max_bins_per_axis).select("level").distinct().collect()}
+    levels = sorted(in_use - {None})
     leveled = _with_level(z, bin_size, max_bins_per_axis).where(F.col("level").isNotNull()).drop("bx0", "bx1", "by0", "by1")
     own = leveled.withColumn("at", F.col("level"))
-    coarser = leveled.withColumn("at", F.explode(F.array(*[F.lit(lv) for lv in levels]))).where(F.col("at") >= F.col("level"))
+    coarser = leveled.withColumn("at", F.explode(F.array(*[F.lit(lv) for lv in levels]).cast("array<int>"))).where(F.col("at") >= F.col("level"))
 
     def expand(df: DataFrame) -> DataFrame:
         w = _width(F.col("at"), bin_size)
@@ -210,10 +211,21 @@ def overlap_pairs(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: i
         & (F.col("l_bx") == corner_bx)
         & (F.col("l_by") == corner_by)
     )
-    pairs = cand.where(keep)
-    return pairs.select(
-        F.least("l_rectangle", "r_rectangle").alias("rect_a"), F.greatest("l_rectangle", "r_rectangle").alias("rect_b")
+    names = F.least("l_rectangle", "r_rectangle").alias("rect_a"), F.greatest("l_rectangle", "r_rectangle").alias("rect_b")
+    pairs = cand.where(keep).select(*names)
+    if None not in in_use:
+        return pairs
+    # The rare zones too wide or too far off for any level are compared with every zone.
+    bounds = ["rectangle", "xmin", "ymin", "xmax", "ymax"]
+    off = _with_level(z, bin_size, max_bins_per_axis).where(F.col("level").isNull()).select(*[F.col(c).alias(f"l_{c}") for c in bounds])
+    overlap = (
+        (F.col("l_rectangle") != F.col("r_rectangle"))
+        & (F.col("l_xmin") <= F.col("r_xmax"))
+        & (F.col("r_xmin") <= F.col("l_xmax"))
+        & (F.col("l_ymin") <= F.col("r_ymax"))
+        & (F.col("r_ymin") <= F.col("l_ymax"))
     )
+    return pairs.unionByName(z.select(*[F.col(c).alias(f"r_{c}") for c in bounds]).join(off, overlap).select(*names).distinct())
 
 
 def containing_zones(

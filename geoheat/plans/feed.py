@@ -88,7 +88,7 @@ def trip_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     labels = spark.createDataFrame([(r,) for r in QUALITY_REASONS], "reason string")
     out = labels.join(F.broadcast(counts), "reason", "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("long")))
     total = F.sum("rows").over(Window.partitionBy())
-    return out.select("reason", "rows", (F.col("rows") / total).alias("share"))
+    return out.select("reason", "rows", F.coalesce(F.try_divide("rows", total), F.lit(0.0)).alias("share"))
 
 
 TRIP_QUALITY_REPORT_SQL = "WITH" + R.parsed_points("taxi_trips", "pickup_point", "pickup_time") + """,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,17 +110,25 @@ def forecast_next_day(daily: DataFrame, target: F.Column) -> DataFrame:
     return agg.withColumn("forecast_date", target)
 
 
+def last_on_time_date(trips: DataFrame) -> datetime.date | None:
+    """Date of the last pickup among rows received 0 to 48 hours after their pickup."""
+    delay = F.col("received_at") - F.col("pickup_ts")
+    on_time = delay.between(F.expr("interval '0' hour"), F.expr("interval '48' hour"))
+    return with_pickup(trips).where(on_time).agg(F.max(F.to_date("pickup_ts"))).first()[0]
+
+
 def cell_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next-day trips per grid location, for the day after the feed's latest receipt.
+    """Next-day trips per grid location, for the day after the last on-time pickup.
 
-    The target day follows the date of the latest received_at, the feed's own
-    clock, so a pickup time in a wrong far-off year cannot move it; only
-    pickups in the four weeks before the target feed the forecast.
+    On time is a row received 0 to 48 hours after its pickup. So neither a pickup
+    time in a wrong far-off year nor rows that trickle in long after the last real
+    pickup can move the day; only pickups in the four weeks before it feed the
+    forecast.
     Columns: x, y, forecast_date, forecast_trips.
     """
     trips = read_trips(spark, folder)
-    last = trips.agg(F.max("received_at")).first()[0]
+    last = last_on_time_date(trips)
     if last is None:
         return spark.createDataFrame([], "x int, y int, forecast_date date, forecast_trips double")
-    target = F.date_add(F.to_date(F.lit(last.date().isoformat())), 1)
+    target = F.date_add(F.lit(last), 1)
     return forecast_next_day(daily_location_counts(trips), target).select("x", "y", "forecast_date", "forecast_trips")

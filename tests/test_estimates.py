@@ -50,3 +50,14 @@ def test_kmeans_covers_every_in_area_pickup(spark, small):
     for r in rows:
         x0, y0, x1, y1 = map(float, r["rectangle"].split(","))
         assert x0 <= x1 and y0 <= y1
+
+
+def test_late_rows_and_wrong_years_do_not_move_the_forecast_day(spark):
+    rows = [
+        ("2010-05-01 10:00:00", dt.datetime(2010, 5, 1, 11)),
+        ("2010-05-02 10:00:00", dt.datetime(2010, 5, 2, 11)),
+        ("2010-05-01 12:00:00", dt.datetime(2010, 5, 20, 11)),
+        ("2030-05-01 10:00:00", dt.datetime(2010, 5, 1, 11)),
+    ]
+    trips = spark.createDataFrame([(t, "(-73.99,40.75)", r) for t, r in rows], "pickup_time string, pickup_point string, received_at timestamp_ntz")
+    assert trends.last_on_time_date(trips) == dt.date(2010, 5, 2)

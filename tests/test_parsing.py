@@ -79,3 +79,11 @@ def test_cube_bounds(spark):
     df = spark.createDataFrame([(i, p, "2009-01-15 10:00:00") for i, (p, _) in enumerate(pts)], "trip_id long, pickup_point string, pickup_time string")
     kept = {r["trip_id"] for r in trip_cells(df, DEFAULT_GRID).collect()}
     assert kept == {i for i, (_, inside) in enumerate(pts) if inside}
+
+
+def test_text_that_ends_in_a_line_break_is_not_a_time_or_number(spark):
+    from geoheat.functions.parse import NUMBER_PATTERN, TIME_PATTERN
+
+    df = spark.createDataFrame([("2010-01-01", "1.5"), ("2010-01-01\n", "1.5\n")], "t string, n string")
+    got = df.select(F.col("t").rlike(TIME_PATTERN), F.col("n").rlike(NUMBER_PATTERN)).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, False)]

@@ -98,3 +98,10 @@ def test_zone_beyond_bin_range_is_matched_exactly(spark):
     zones = parse_zones(spark.createDataFrame([("1e10,1e10,1e10,1e10",), ("0,0,2,2",)], "rectangle string"))
     got = [(r["rectangle"], r["hotness"]) for r in hot_zones(trips, zones).collect()]
     assert got == [("0,0,2,2", 1), ("1e10,1e10,1e10,1e10", 2)]
+
+
+def test_a_zone_wider_than_any_bin_level_pairs_with_all_it_overlaps(spark):
+    rows = [("a", 0.0, 0.0, 1.0, 1.0), ("b", 0.5, 0.5, 2.0, 2.0), ("wide", -1e9, -1e9, 1e9, 1e9), ("far", 2e9, 2e9, 3e9, 3e9)]
+    df = spark.createDataFrame(rows, "rectangle string, xmin double, ymin double, xmax double, ymax double")
+    got = sorted((r["rect_a"], r["rect_b"]) for r in overlap_pairs(df).collect())
+    assert got == [("a", "b"), ("a", "wide"), ("b", "wide")]
