@@ -1,11 +1,11 @@
 """Near-duplicate documents: a Jaccard join over word shingles, by token groups.
 
-Documents that may be similar are put into one group, and within it those found
-similar into clusters. Each cluster has the union of its members' shingles. A
-document can only resemble a member of a cluster whose union holds enough of its
-own shingles, so only those clusters are opened and compared one by one.
+Documents that may be similar are candidates for one another. A task puts some of
+them into token groups and stores the union of each group's shingles. A document can
+only resemble a member of a group whose union holds enough of its own shingles, so
+only those groups are opened and compared one by one.
 
-Groups come from min-hash bands: documents with a similarity of 0.8 agree on
+Candidates come from min-hash bands: documents with a similarity of 0.8 agree on
 at least one of BANDS bands but for one pair in two billion, and more similar ones
 more surely. Documents that merely share a passage rarely do. Exact copies are one
 member, whatever their number.
@@ -13,11 +13,11 @@ member, whatever their number.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.llm.shingles import PLACE, mixed, shingle_sets
@@ -27,6 +27,12 @@ from geoheat.session import ensure_checkpoint_dir
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 80
 BANDS, ROWS = 41, 4
+#: Sets whose shingles are united for the bound, and cells of a matrix of sets by shingles.
+TOKEN_GROUP, MATRIX = 16, 1 << 23
+#: Load of a block of texts: one for each text and one for every LOAD shingles. A task compares two blocks.
+BLOCK, LOAD = 500, 400
+#: Times a large group is dealt anew into blocks to find its main cluster.
+DEALS = 3
 #: Shingles sketched at a time, so that they stay in the processor's cache.
 SKETCHED = 1 << 17
 
@@ -46,42 +52,55 @@ def min_hash_bands(sets: list[np.ndarray]) -> np.ndarray:
     return keys.view("int64")
 
 
+def least_linked(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each position the smallest id it reaches over the links a[i] - b[i]."""
+    least = ids.copy()
+    while True:
+        before = least.copy()
+        lower = np.minimum(least[a], least[b])
+        np.minimum.at(least, a, lower)
+        np.minimum.at(least, b, lower)
+        if (least == before).all():
+            return least
+
+
 def link_similar(ids: np.ndarray, sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
-    """For each set the smallest id it reaches by links; sets with one id are linked."""
+    """For each non-empty set the smallest id it reaches by links; sets with one id are linked."""
     sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
-    distinct, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(distinct), bool)
-
-    def overlap(rows: Iterable[int]) -> np.ndarray:
-        """Shingles each set shares with the union of the given ones."""
-        marked[:] = False
-        for r in rows:
-            marked[tokens[starts[r] : starts[r] + sizes[r]]] = True
-        return np.add.reduceat(marked[tokens].astype("int32"), starts)
-
-    def similar(shared: np.ndarray | int, row: int, others: np.ndarray | int) -> np.ndarray:
-        return 100 * shared >= similarity * (sizes[others] + sizes[row] - shared)
-
-    _, cluster = np.unique(ids, return_inverse=True)  # by id at first
-    for keys in min_hash_bands(sets).T:
-        order = np.argsort(keys, kind="stable")
-        same = np.flatnonzero(keys[order][1:] == keys[order][:-1])
-        for a, b in zip(order[same], order[same + 1]):
-            if cluster[a] != cluster[b] and similar(len(np.intersect1d(sets[a], sets[b], assume_unique=True)), a, b):
-                cluster[cluster == cluster[b]] = cluster[a]
-    # Of any two clusters, one is not the largest.
-    labels, members_of = np.unique(cluster, return_counts=True)
-    for label in np.delete(labels, members_of.argmax()):
-        members = np.flatnonzero(cluster == label)
-        if not len(members):
-            continue  # joined another one meanwhile
-        # Only sets that the union covers well enough can resemble a member.
-        for row in np.flatnonzero((100 * overlap(members) >= similarity * sizes) & (cluster != label)):
-            if cluster[row] != cluster[members[0]] and similar(overlap([row])[members], row, members).any():
-                cluster[cluster == cluster[row]] = cluster[members[0]]
-    least = pd.Series(ids).groupby(cluster).transform("min")
-    return least.to_numpy()
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    _, tokens, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = held[tokens] > 1  # a shingle of one set adds to no overlap
+    rows, (_, tokens) = rows[shared], np.unique(tokens[shared], return_inverse=True)
+    order = np.argsort(tokens, kind="stable")
+    rows, tokens = rows[order], tokens[order]
+    width = max(1, MATRIX // len(sets))
+
+    def matrices() -> Iterator[np.ndarray]:
+        """Sets by shingles, 1 where a set has one, some shingles at a time."""
+        for first in range(0, tokens[-1] + 1 if len(tokens) else 0, width):
+            part = slice(*np.searchsorted(tokens, [first, first + width]))
+            has = np.zeros((len(sets), min(width, tokens[-1] + 1 - first)), "float32")
+            has[rows[part], tokens[part] - first] = 1
+            yield has
+
+    # Sets with close smallest hashes are often similar: they make a token group.
+    groups = np.array_split(np.argsort([s[0] for s in sets], kind="stable"), -(-len(sets) // TOKEN_GROUP))
+    bound = np.zeros((len(sets), len(groups)), "float32")
+    for has in matrices():
+        bound += has @ np.stack([has[g].max(axis=0) for g in groups]).T
+    opened = [(np.flatnonzero(100 * b >= similarity * sizes), g) for b, g in zip(bound.T, groups)]
+    overlaps = [np.zeros((len(q), len(g)), "float32") for q, g in opened]
+    for has in matrices():
+        for overlap, (q, g) in zip(overlaps, opened):
+            overlap += has[q] @ has[g].T
+    by_id = np.argsort(ids, kind="stable")
+    same = np.flatnonzero(ids[by_id][1:] == ids[by_id][:-1])
+    left, right = [by_id[same]], [by_id[same + 1]]
+    for overlap, (q, g) in zip(overlaps, opened):
+        i, j = np.nonzero(100 * overlap >= similarity * (sizes[q][:, None] + sizes[g] - overlap))
+        left.append(q[i])
+        right.append(g[j])
+    return least_linked(ids, np.concatenate(left), np.concatenate(right))
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -103,6 +122,57 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def compare(texts: DataFrame) -> DataFrame:
+    """Links (src, dst), src > dst, between the similar ones of `texts` (id, text, task) that share a task."""
+
+    def link(task: pd.DataFrame) -> pd.DataFrame:
+        ids = task["id"].to_numpy("int64")
+        found = pd.DataFrame({"src": ids, "dst": link_similar(ids, list(shingle_sets(task["text"])))})
+        return found[found["src"] > found["dst"]].drop_duplicates()
+
+    return texts.where(F.col("text").rlike(r"[^\x09-\x0D\x20]")).groupBy("task").applyInPandas(link, "src long, dst long")
+
+
+def link_groups(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(id, group): the smallest id that each text of `grouped` (id, n, group) with a link reaches.
+
+    A group of up to one block is compared in one task. A larger one is dealt into
+    blocks a few times, which joins most of its similar texts into one main cluster.
+    Then every text outside that cluster meets every block of its group, so no link
+    is missed and no task holds more than two blocks.
+    """
+    load = F.sum(1 + F.col("n") / LOAD)
+    sizes = grouped.groupBy("group").agg(F.ceil(load / BLOCK).cast("int").alias("blocks"))
+    placed = grouped.join(sizes, "group").checkpoint()
+
+    def block(deal: Column | int, blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(deal) if isinstance(deal, int) else deal), F.col(blocks)).cast("int")
+
+    deals = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, DEALS).otherwise(1))
+    dealt = placed.select("id", "group", "blocks", F.explode(deals).alias("deal"))
+    dealt = dealt.select("id", F.struct("group", "deal", block(F.col("deal"), "blocks").alias("block")).alias("task"))
+    links = compare(docs.join(dealt, F.col("doc_id") == F.col("id")).select("id", "text", "task")).checkpoint()
+
+    large = placed.where("blocks > 1").join(smallest_reachable(links).withColumnRenamed("group", "cluster"), "id", "left")
+    large = large.withColumn("cluster", F.coalesce("cluster", "id"))
+    clusters = large.groupBy("group", "cluster").agg(load.alias("load"))
+    main = clusters.groupBy("group").agg(F.max_by("cluster", F.struct("load", "cluster")).alias("main"), (F.sum("load") - F.max("load")).alias("rest"))
+    main = main.where("rest > 0").select("group", "main", F.ceil(F.col("rest") / BLOCK).cast("int").alias("parts"))
+
+    def pairs(count: str, pair: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), pair)
+
+    own, part = block(0, "blocks"), block(0, "parts")
+    meets = F.when(F.col("cluster") == F.col("main"), F.array().cast("array<struct<block:int,part:int>>")).otherwise(
+        pairs("blocks", lambda b: F.struct(b.alias("block"), part.alias("part")))
+    )
+    tasks = F.array_distinct(F.concat(pairs("parts", lambda p: F.struct(own.alias("block"), p.alias("part"))), meets))
+    crossed = large.join(main, "group").select("id", "group", F.explode(tasks).alias("at"))
+    crossed = crossed.select("id", F.struct("group", "at.block", "at.part").alias("task"))
+    across = compare(docs.join(crossed, F.col("doc_id") == F.col("id")).select("id", "text", "task"))
+    return smallest_reachable(links.union(across).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The group of near-duplicates of each document: doc_id, n_shingles and component_id.
 
@@ -139,10 +209,6 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             if ids:
                 yield rows(ids, sets)
 
-    def link(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["id"].to_numpy("int64")
-        return pd.DataFrame({"id": ids, "component": link_similar(ids, list(shingle_sets(group["text"])))}).drop_duplicates()
-
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = docs.mapInPandas(sketch, "doc_id long, n long, k1 long, k2 long, bands array<long>").checkpoint()
     rows = sketches.drop("bands")
@@ -152,11 +218,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
     edges = keys.join(shared, "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
     groups = smallest_reachable(edges)
-    linked = docs.join(groups, F.col("doc_id") == F.col("id")).select("id", "text", "group").groupBy("group").applyInPandas(link, "id long, component long")
+    linked = link_groups(docs, members.select("id", "n").join(groups, "id"))
     return (
         rows.join(sets, ["k1", "k2"], "left")
         .join(linked, "id", "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "id")).otherwise(F.col("doc_id")).alias("component_id"))
+        .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("group", "id")).otherwise(F.col("doc_id")).alias("component_id"))
     )
 
 
