@@ -9,7 +9,6 @@ candidates in order of cost finds it in constant time.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -27,7 +26,6 @@ CUT_PENALTY = 8
 #: Tokens planned at once; a task holds no more than this and one document.
 PLANNED = 1 << 19
 END = (1).to_bytes(4, "little")
-SENTENCE_END = re.compile(r"(?<=[.!?])[ \n]+|\n+")
 
 PIECES = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -79,6 +77,13 @@ def cut_points(lengths: list[int], limit: int = LIMIT) -> list[int]:
     return ends
 
 
+def sentences(text: str) -> list[str]:
+    """The text cut at line breaks and at spaces after a full stop, exclamation or question mark."""
+    for mark in ".!?":
+        text = text.replace(f"{mark} ", f"{mark}\n")
+    return text.split("\n")
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, limit: int = LIMIT) -> DataFrame:
     """Pieces of documents and their places in sequences of at most `limit` tokens.
 
@@ -124,11 +129,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, limit: int = LIMIT) -> Data
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"].astype(object), batch["text"]):
-                sentences = [b"".join(map(ids_of.__getitem__, chunks(s))) for s in SENTENCE_END.split(text or "")]
-                sentences[-1] += END
-                ids = b"".join(sentences)
+                encoded = [b"".join(map(ids_of.__getitem__, chunks(s))) for s in sentences(text or "")]
+                encoded[-1] += END
+                ids = b"".join(encoded)
                 n = len(ids) // 4
-                own = cut_points([len(s) // 4 for s in sentences], limit)
+                own = cut_points([len(s) // 4 for s in encoded], limit)
                 ends += [size + e for e in own]
                 inside += [True] * (len(own) - 1) + [False]
                 waiting.append((None if pd.isna(doc) else doc, n, 0, ids))
