@@ -14,7 +14,9 @@ Each micro-batch, inside `foreachBatch`:
    row-group statistics let later reads skip closed ranges;
 2. records its largest received_at;
 3. publishes the groups whose close_at lies between the previous clock and
-   the new one, summed over all partial counts, under its batch id.
+   the new one, summed over all partial counts, under its batch id. Files may
+   arrive out of receipt order: windows that had closed before and get rows
+   now are published again, whole, and readers see the latest version.
 
 Every write replaces the folder of its own batch id, so a batch replayed
 after a restart rewrites the same files and nothing is counted twice.
@@ -40,6 +42,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _last_batch(spark: SparkSession, state_dir: str) -> int:
+    clocks = _read(spark, os.path.join(state_dir, "clock"))
+    return 0 if clocks is None else clocks.agg(F.max("batch_id")).first()[0] or 0
+
+
 def _clock_before(spark: SparkSession, state_dir: str, batch_id: int):
     clocks = _read(spark, os.path.join(state_dir, "clock"))
     if clocks is None:
@@ -52,7 +59,8 @@ def _ts(value) -> F.Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _publish(spark, state_dir, out_dir, keys, finalize, lo, hi, tag):
+def _publish(spark, state_dir, out_dir, keys, finalize, lo, hi, tag, batch_id=None):
+    """Publish windows closing in (lo, hi], and those closed by `lo` that batch `batch_id` adds to."""
     partials = _read(spark, os.path.join(state_dir, "partials"))
     if partials is None:
         return
@@ -61,7 +69,11 @@ def _publish(spark, state_dir, out_dir, keys, finalize, lo, hi, tag):
         sel = sel.where(F.col("close_at") > _ts(lo))
     if hi is not None:
         sel = sel.where(F.col("close_at") <= _ts(hi))
-    closed = sel.groupBy(*keys).agg(F.sum("n").alias("n"))
+    if lo is not None and batch_id is not None:
+        closed_before = partials.where(F.col("close_at") <= _ts(lo))
+        touched = closed_before.where(F.col("batch_id") == batch_id).select("close_at").distinct()
+        sel = sel.unionByName(closed_before.join(touched, "close_at", "left_semi"))
+    closed = sel.groupBy(*keys, "close_at").agg(F.sum("n").alias("n"))
     finalize(closed).write.mode("overwrite").parquet(os.path.join(out_dir, f"emitted_by={tag}"))
 
 
@@ -75,7 +87,10 @@ def closing_batch(
     out_dir: str,
     finalize: Finalize,
 ) -> None:
-    """Process one micro-batch: `keyed(batch)` gives counted rows with keys and close_at."""
+    """Process one micro-batch: `keyed(batch)` gives counted rows with keys and close_at.
+
+    `finalize` turns the counts of whole windows into published rows and keeps close_at.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     try:
@@ -90,20 +105,21 @@ def closing_batch(
     spark.createDataFrame([(new,)], "clock timestamp_ntz").write.mode("overwrite").parquet(
         os.path.join(state_dir, "clock", f"batch_id={batch_id}")
     )
-    if new is not None and new != prev:
-        _publish(spark, state_dir, out_dir, keys, finalize, prev, new, f"batch-{batch_id:012d}")
+    if new is not None:
+        _publish(spark, state_dir, out_dir, keys, finalize, prev, new, f"batch-{batch_id:012d}", batch_id)
 
 
 def finish(spark: SparkSession, state_dir: str, out_dir: str, keys: list[str], finalize: Finalize) -> None:
     """Publish every group not yet published: the feed has ended, so none can change."""
     last = _clock_before(spark, state_dir, 1 << 62)
-    _publish(spark, state_dir, out_dir, keys, finalize, last, None, "end-of-input")
+    _publish(spark, state_dir, out_dir, keys, finalize, last, None, f"batch-{_last_batch(spark, state_dir):012d}-end")
 
 
 def read_published(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """All published rows (DDL `schema`), without the publishing batch tag."""
+    """The latest version of every published window (DDL `schema`), without the publishing batch tag."""
     df = _read(spark, out_dir)
     if df is None:
         return spark.createDataFrame([], schema)
     columns = [f.name for f in spark.createDataFrame([], schema).schema.fields]
-    return df.select(*columns)
+    latest = df.groupBy("close_at").agg(F.max("emitted_by").alias("emitted_by"))
+    return df.join(latest, ["close_at", "emitted_by"]).select(*columns)

@@ -128,7 +128,7 @@ def _daily_keyed(df: DataFrame) -> DataFrame:
 def _daily_top(closed: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("pickup_date").orderBy(F.col("n").desc(), "x", "y")
     ranked = closed.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("pickup_date", "rank", "x", "y", F.col("n").alias("trips"))
+    return ranked.select("pickup_date", "rank", "x", "y", F.col("n").alias("trips"), "close_at")
 
 
 DAILY_KEYS = ["pickup_date", "x", "y"]
@@ -155,7 +155,7 @@ def _hourly_keyed(df: DataFrame) -> DataFrame:
 
 
 def _hourly_rows(closed: DataFrame) -> DataFrame:
-    return closed.select("window_start", "x", "y", F.col("n").alias("trips"))
+    return closed.select("window_start", "x", "y", F.col("n").alias("trips"), "close_at")
 
 
 HOURLY_KEYS = ["window_start", "x", "y"]
@@ -192,7 +192,7 @@ def _sliding_keyed(zones: DataFrame):
 
 
 def _sliding_rows(closed: DataFrame) -> DataFrame:
-    return closed.select("rectangle", "window_start", F.col("n").alias("hotness"))
+    return closed.select("rectangle", "window_start", F.col("n").alias("hotness"), "close_at")
 
 
 def start_sliding_zone_counts(stream: DataFrame, zones: DataFrame, state_dir: str, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

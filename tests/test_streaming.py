@@ -72,6 +72,19 @@ def test_daily_top_cells_close_days_across_batches(spark, small, trip_parts):
     assert_same_rows(result, duck(small), jobs.STREAM_DAILY_TOP_CELLS_SQL)
 
 
+def test_hourly_counts_keep_rows_of_files_out_of_receipt_order(spark, small, trip_parts):
+    base = tempfile.mkdtemp(prefix="stream-hourly-")
+    backwards = trip_parts[::-1]
+    feed_dir = _feed_dir(backwards, 2)
+    state, out, ck = (os.path.join(base, n) for n in ("state", "out", "ck"))
+    jobs._run(jobs.start_hourly_cell_counts(read_stream(spark, feed_dir, "taxi_trips", 1), state, out, ck, True))
+    closing.finish(spark, state, out, jobs.HOURLY_KEYS, jobs._hourly_rows)
+    _arrive(feed_dir, backwards, 4)
+    jobs._run(jobs.start_hourly_cell_counts(read_stream(spark, feed_dir, "taxi_trips", 1), state, out, ck, True))
+    closing.finish(spark, state, out, jobs.HOURLY_KEYS, jobs._hourly_rows)
+    assert_same_rows(closing.read_published(spark, out, jobs.HOURLY_SCHEMA), duck(small), jobs.STREAM_HOURLY_CELL_COUNTS_SQL)
+
+
 def test_latest_trips_upsert_after_restart(spark, small, trip_parts):
     from geoheat.sources.tables import TAXI_TRIPS_SCHEMA
 
