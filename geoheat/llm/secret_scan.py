@@ -2,12 +2,14 @@
 
 Patterns find assignments, access keys and long hexadecimal strings. Random-looking
 strings elsewhere are candidates too: their hashes are counted over the whole
-corpus by distinct owner and repository. One that several owners hold is a copied
-example; one that a single owner holds looks like a live credential and is added.
+corpus by distinct owner and repository, a copied text only once. One that several
+owners or many repositories hold is a copied example; any other looks like a live
+credential and is added.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -32,8 +34,10 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Bits a character of a random-looking string has at least.
 MIN_ENTROPY = 3.5
-#: A string that more owners than this hold is a copied example.
-MAX_OWNERS = 1
+#: A string that more owners or more repositories than this hold is a copied example.
+MAX_OWNERS, MAX_REPOSITORIES = 1, 10
+#: Equal texts of so many words are copies of one; shorter ones may have been written more than once.
+COPY_WORDS = 8
 
 
 def entropy(value: str) -> float:
@@ -61,14 +65,22 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
     return found
 
 
+def copy_group(text: str, row: int) -> int:
+    """A number that copies of a text share; a text too short to tell has that of its row."""
+    if len(text.split(None, COPY_WORDS - 1)) < COPY_WORDS:
+        return row
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """Credentials in each text, and how widely each candidate is held.
 
     `docs` has doc_id, text and the columns that name a row's owner and
     repository. Returns one row per input row: doc_id, `base` (spans the patterns
     give), `spans` (those and owner-specific random strings), `n_examples`
-    (candidates that several owners hold) and `n_live` (the others). Null text is
-    empty. Rows with a null owner share one unnamed owner.
+    (candidates that are widely copied) and `n_live` (the others). Null text is
+    empty. Rows with a null owner share one unnamed owner. Of copies of a text, only
+    the one with the first owner and repository counts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -77,22 +89,26 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             found = [[{"start": s, "kind": k, "end": e, "value": v} for s, k, e, v in find_secrets(t or "")] for t in batch["text"]]
-            yield pd.DataFrame({"row": range(row, row + len(batch)), "doc_id": batch["doc_id"], "owner": batch["owner"], "repo": batch["repo"], "found": found})
+            copies = [copy_group(t, row + i) if f else row + i for i, (t, f) in enumerate(zip(batch["text"], found))]
+            yield pd.DataFrame(
+                {"row": range(row, row + len(batch)), "doc_id": batch["doc_id"], "owner": batch["owner"], "repo": batch["repo"], "copy": copies, "found": found}
+            )
             row += len(batch)
 
     hashed = F.transform("found", lambda f: F.struct(f["start"], f["kind"], f["end"], F.sha2(f["value"].cast("binary"), 256).alias("hash")))
     rows = (
         docs.select("doc_id", "text", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"), F.col(repository).cast("string").alias("repo"))
-        .mapInPandas(scan, f"row long, doc_id {id_type}, owner string, repo string, found array<struct<start:int,kind:int,end:int,value:string>>")
-        .select("row", "doc_id", "owner", "repo", hashed.alias("found"))
+        .mapInPandas(scan, f"row long, doc_id {id_type}, owner string, repo string, copy long, found array<struct<start:int,kind:int,end:int,value:string>>")
+        .select("row", "doc_id", "owner", "repo", "copy", hashed.alias("found"))
         .checkpoint()
     )
-    each = rows.select("row", "owner", "repo", F.explode_outer("found").alias("f")).where("f is not null").select("row", "owner", "repo", "f.*")
+    each = rows.select("row", "owner", "repo", "copy", F.explode_outer("found").alias("f")).where("f is not null").select("row", "owner", "repo", "copy", "f.*")
     # Distinct owners and repositories are counted in steps, so that a value that many rows hold is never in one task.
-    owners = each.groupBy("hash", "owner").agg(F.count_distinct("repo").alias("repos")).groupBy("hash").agg(
+    texts = each.groupBy("hash", "copy").agg(F.min(F.struct("owner", "repo")).alias("first")).select("hash", "first.*")
+    owners = texts.groupBy("hash", "owner").agg(F.count_distinct("repo").alias("repos")).groupBy("hash").agg(
         F.count("*").alias("n_owners"), F.sum("repos").alias("n_repos")
     )
-    live = F.col("n_owners") <= MAX_OWNERS
+    live = (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repos") <= MAX_REPOSITORIES)
     judged = (
         each.join(owners, "hash")
         .groupBy("row")
