@@ -23,7 +23,7 @@ from geoheat.llm.text import read_columns
 from geoheat.llm.tokens import REMEMBERED, chunks
 
 UNDETERMINED = "und"
-#: Labelled texts learned from, at most about so many, chosen by a hash of their text.
+#: Labelled texts learned from per language, at most about so many, chosen by a hash of their row.
 TRAINING_TEXTS = 4_000
 #: Hash buckets for letter trigrams.
 BUCKETS = 1 << 16
@@ -33,6 +33,8 @@ SWITCH_PENALTY = 12.0
 GRAM_WEIGHT = 0.4
 #: What a language loses for a word in a script it is not written in.
 OUTSIDE_SCRIPT = 1000.0
+#: Share of a language's own words that a script it is written in has at least.
+SCRIPT_SHARE = 0.001
 LETTERS = re.compile(r"[^\W\d_]+")
 
 #: First and last code point of the scripts told apart; letters outside are of script "other".
@@ -96,10 +98,15 @@ class LanguageModel:
 
 
 def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """A model from columns text and lang; rows with a null in either are ignored."""
+    """A model from columns text and lang; rows with a null in either are ignored.
+
+    Other columns only tell rows with equal texts apart. Each language is learned from
+    about `texts` rows, or from all it has, however few they are among the others.
+    """
     labelled = labelled.where("text is not null and lang is not null")
-    share = min(1.0, texts / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    shares = labelled.groupBy("lang").agg((F.lit(float(texts)) / F.count("*")).alias("share"))
+    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 52)) / float(1 << 52)
+    chosen = labelled.withColumn("place", place).join(F.broadcast(shares), "lang").where("place < share")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,9 +128,10 @@ def learn_languages(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Languag
         own = counted[counted["lang"] == lang]
         grams = own[own["script"] == ""]
         seen[grams["bucket"], i] += grams["n"]
-        for name, n in own.loc[own["script"] != "", ["script", "n"]].itertuples(index=False):
-            scripts.setdefault(name, np.zeros(len(languages)))[i] = n
-    return LanguageModel(languages, np.log(seen / seen.sum(axis=0)), {k: n >= 0.001 * n.sum() for k, n in scripts.items()})
+        words = own[own["script"] != ""]
+        for name, n in zip(words["script"], words["n"]):
+            scripts.setdefault(name, np.zeros(len(languages), bool))[i] = n >= SCRIPT_SHARE * words["n"].sum()
+    return LanguageModel(languages, np.log(seen / seen.sum(axis=0)), scripts)
 
 
 def best_paths(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray:
@@ -137,17 +145,18 @@ def best_paths(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, pena
     longest = int(lengths.max(initial=0))
     active = np.searchsorted(-lengths, -np.arange(longest), side="left")  # texts longer than each position
     n = scores.shape[1]
-    back = np.empty(scores.shape, "uint8")
-    stay = np.arange(n, dtype="uint8")
+    number = np.min_scalar_type(n)
+    back = np.empty(scores.shape, number)
+    stay = np.arange(n, dtype=number)
     value = np.zeros((len(starts), n))
     for t in range(longest):
         k = active[t]
         rows, v = starts[:k] + t, value[:k]
         top = v.argmax(axis=1)
         switch = v[np.arange(k), top][:, None] - (penalty if t else 0)
-        back[rows] = np.where(v >= switch, stay, top[:, None].astype("uint8"))
+        back[rows] = np.where(v >= switch, stay, top[:, None].astype(number))
         value[:k] = np.maximum(v, switch) + scores[rows]
-    path, now = np.zeros(len(scores), "uint8"), value.argmax(axis=1) if len(value) else value
+    path, now = np.zeros(len(scores), number), value.argmax(axis=1) if len(value) else value
     for t in range(longest - 1, -1, -1):
         k = active[t]
         rows = starts[:k] + t
