@@ -5,12 +5,15 @@ seed a bootstrapped search: the words before a known entity are a lexical patter
 a pattern is as good as the share of known entities among what follows it in the
 whole corpus, and an unknown identifier as likely as the patterns it follows.
 Scores pass back and forth over this graph of patterns and instances; identifiers
-behind patterns that end with high confidence are personal data too.
+behind patterns that end with high confidence are personal data too. Any word can
+follow a pattern, so one without a digit is taken only where known entities are most
+of all that follows.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,14 +32,20 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Words with a digit may be identifiers.
-DIGITS = re.compile(r"[0-9]\S*")
+#: Groups of digits in a row, and other words with a digit, may be identifiers.
+DIGITS = re.compile(
+    r"""(?<![^\s"'(\[{<+])[0-9]++(?:(?:[ ./-]|\)[ -]?|\x20[(-]\x20?)[0-9]++)+(?=["')\]}>.,;:!?]*(?:\s|$))|[0-9]\S*"""
+)
+#: Characters around a word that are not part of it.
+AROUND = "\"'()[]{}<>.,;:!?"
 CONTEXT = re.compile(r"[^\s]+")
 
 #: Characters before an identifier that are searched for its context, and the words taken.
 CONTEXT_CHARS, CONTEXT_WORDS = 60, 2
 #: Steps of scoring, distinct known entities a pattern follows at least, and its least confidence.
 ROUNDS, MIN_SEEDS, MIN_CONFIDENCE = 3, 3, 0.6
+#: Hash buckets by which a scan passes over most words that follow no trusted pattern.
+BUCKETS = 1 << 20
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,20 +76,48 @@ def find_entities(text: str) -> list[tuple[int, int, int]]:
 
 
 def find_identifiers(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """(start, end) of words with a digit, four characters or longer, that no known entity touches."""
+    """(start, end) of digit groups in a row and of words with a digit, four characters or longer, that no known entity touches."""
+    parts, at = [], 0
+    for s, _, e in sorted(known):  # blanked out, so that no row of groups runs into a known entity
+        parts += [text[at:s], "\0" * (e - max(at, s))]
+        at = max(at, e)
+    text = "".join(parts) + text[at:]
     found, end = [], 0
     for m in DIGITS.finditer(text):
         start = m.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
         end = m.end()
-        word = text[start:end].strip("\"'()[]{}<>.,;:!?")
-        start = text.index(word, start)
-        if len(word) >= 4 and not any(s < start + len(word) and start < e for s, _, e in known):
-            found.append((start, start + len(word)))
+        word = text[start:end].strip(AROUND)
+        first = text.index(word, start)
+        last = first + len(word)
+        if ")" in word and first > start and text[first - 1] == "(":
+            first -= 1
+        if len(word) >= 4 and not any(s < last and first < e for s, _, e in known):
+            found.append((first, last))
     return found
 
 
+def bucket(words: str) -> int:
+    return zlib.crc32(words.encode("utf-8", "replace")) % BUCKETS
+
+
+def find_words(text: str, found: list[tuple[int, int, int]], filled: bytes) -> list[tuple[int, int]]:
+    """(start, end) of other words of four characters or more, where `filled` has the buckets of their context and its last word."""
+    words, before = [], ""
+    for m in CONTEXT.finditer(text):
+        word = m[0]
+        bare = word.lstrip(AROUND)
+        lead = word[: len(word) - len(bare)]
+        if filled[bucket((lead or before).lower())]:
+            start, bare = m.start() + len(lead), bare.rstrip(AROUND)
+            end = start + len(bare)
+            if len(bare) >= 4 and filled[bucket(context(text, start) or "")] and not any(s < end and start < e for s, _, e in found):
+                words.append((start, end))
+        before = word
+    return words
+
+
 def context(text: str, start: int) -> str | None:
     """The last words before `start` on its line, lower-cased; null where there are fewer."""
     before = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2].lower()
@@ -114,14 +151,43 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = []
+            for text in batch["text"].dropna():
+                known = find_entities(text)
+                spans = known + [(s, 4, e) for s, e in find_identifiers(text, known)]
+                pairs += [(context(text, s), text[s:e].lower(), k < 4) for s, k, e in spans]
+            yield pd.DataFrame(pairs, columns=["pattern", "instance", "known"])
+
+    edges = (
+        docs.select("text").mapInPandas(follow, "pattern string, instance string, known boolean").where("pattern is not null")
+        .groupBy("pattern", "instance").agg(F.max("known").alias("known")).checkpoint()
+    )
+    trusted = score_patterns(edges).select("pattern").checkpoint()
+    hashed = trusted.select(F.explode(F.array("pattern", F.substring_index("pattern", " ", -1))).alias("words"))
+    filled = bytearray(BUCKETS)
+    for b in hashed.select((F.crc32(F.col("words").cast("binary")) % BUCKETS).alias("bucket")).distinct().toPandas()["bucket"]:
+        filled[b] = 1
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(filled) if any(filled) else b"")
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 36
+        filled = shared.value
         for batch in batches:
             found = []
             for text in batch["text"]:
-                known = find_entities(text or "")
-                spans = known + [(s, 4, e) for s, e in find_identifiers(text or "", known)]
-                found.append([{"start": s, "kind": k, "end": e, "pattern": context(text, s), "instance": text[s:e].lower()} for s, k, e in spans])
+                text = text or ""
+                known = find_entities(text)
+                own = [{"start": s, "kind": k, "end": e, "pattern": None, "instance": None} for s, k, e in known]
+                if filled:
+                    spans = known + [(s, 4, e) for s, e in find_identifiers(text, known)]
+                    spans += [(s, 5, e) for s, e in find_words(text, spans, filled)]
+                    for s, k, e in spans[len(known) :]:
+                        pattern = context(text, s)
+                        if pattern and filled[bucket(pattern)]:
+                            own.append({"start": s, "kind": k, "end": e, "pattern": pattern, "instance": text[s:e].lower()})
+                found.append(own)
             yield pd.DataFrame({"row": range(row, row + len(batch)), "doc_id": batch["doc_id"], "found": found})
             row += len(batch)
 
@@ -130,14 +196,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         .mapInPandas(scan, f"row long, doc_id {id_type}, found array<struct<start:int,kind:int,end:int,pattern:string,instance:string>>")
         .checkpoint()
     )
-    each = rows.select("row", F.explode_outer("found").alias("f")).where("f.pattern is not null").select("row", "f.*")
-    edges = each.groupBy("pattern", "instance").agg(F.max(F.col("kind") < 4).alias("known")).checkpoint()
-    added = (
-        each.where("kind = 4")
-        .join(score_patterns(edges), "pattern")
-        .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added"))
+    each = rows.select("row", F.explode("found").alias("f")).where("f.kind >= 4").select("row", "f.*").join(trusted, "pattern", "left_semi")
+    words = each.where("kind = 5").select("pattern", "instance", F.lit(False).alias("known")).distinct()
+    sure = (
+        edges.join(trusted, "pattern", "left_semi").unionByName(words)
+        .groupBy("pattern").agg((F.count_if("known") / (F.count("*") + 1)).alias("share")).where(F.col("share") >= MIN_CONFIDENCE)
     )
+    taken = each.where("kind = 4").unionByName(each.where("kind = 5").join(sure.select("pattern"), "pattern", "left_semi"))
+    added = taken.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(4).alias("kind"), "end")).alias("added"))
     base = F.transform(F.filter("found", lambda f: f["kind"] < 4), lambda f: F.struct(f["start"], f["kind"], f["end"]).cast(SPAN))
     return rows.join(added, "row", "left").select(
         "doc_id", base.alias("base"), F.concat(base, F.coalesce("added", F.array().cast(f"array<{SPAN}>"))).alias("spans")
