@@ -96,3 +96,45 @@ def near_duplicates(rows):
     best={}
     for n,(i,_) in enumerate(rows): best[f(n)]=min(best.get(f(n),1<<60),i)
     return [(i,len(s),best[f(n)]) for n,((i,_),s) in enumerate(zip(rows,S))]
+
+
+def vector_codes(rows, parts=8, entries=16, rounds=6):
+    """Codes of (id, label, vector) rows by plain squared distances."""
+    import math
+    whole = sorted((i, l, [math.floor(4096 * float(x)) for x in v]) for i, l, v in rows if v is not None and all(x is not None and math.isfinite(x) for x in v))
+    width = len(whole[0][2]) // parts
+    cut = lambda v, p: v[p * width : (p + 1) * width]
+    books = [[cut(v, p) for _, _, v in whole[:entries]] for p in range(parts)]
+    near = lambda x, book: min((sum((a - b) ** 2 for a, b in zip(x, e)), k) for k, e in enumerate(book))
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            members = collections.defaultdict(list)
+            for _, _, v in whole:
+                members[near(cut(v, p), book)[1]].append(cut(v, p))
+            books[p] = [[sum(c) // len(c) for c in zip(*members[k])] if k in members else e for k, e in enumerate(book)]
+    digest = sha(",".join(str(x) for book in books for e in book for x in e))
+    found = [(i, l, [near(cut(v, p), books[p]) for p in range(parts)]) for i, l, v in whole]
+    errors = collections.Counter()
+    for _, l, f in found:
+        errors[l] += sum(d for d, _ in f)
+    return [(i, "".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f), errors[l], digest) for i, l, f in found]
+
+
+def target_sample(rows, target, percent=10, longest=1, least=20, buckets=10000, seed=2024):
+    import math, zlib
+    words = lambda t: W.findall((t or '').translate(LOW))
+    def features(t):
+        w = words(t)
+        return [zlib.crc32(" ".join(w[s:s + n]).encode()) % buckets for n in range(1, longest + 1) for s in range(len(w) - n + 1)]
+    own = [(i, len(words(t)), features(t)) for i, t in rows]
+    s, t = collections.Counter(b for _, _, f in own for b in f), collections.Counter(b for x in target for b in features(x))
+    S, T = sum(s.values()), sum(t.values())
+    gain = [math.floor(1000 * math.log((t[b] + 1) * (S + buckets) / ((s[b] + 1) * (T + buckets)))) for b in range(buckets)]
+    out = []
+    for i, n, f in own:
+        h = int(hashlib.sha256(f"{seed}:{i}".encode()).hexdigest()[:8], 16)
+        weight = sum(gain[b] for b in f)
+        out.append((i, n, len(f), weight, weight + math.floor(-1000 * math.log(-math.log((h + 0.5) / 4294967296)))))
+    able = sorted((-score, i) for i, n, _, _, score in out if n >= least)
+    rank = {i: k + 1 for k, (_, i) in enumerate(able[:percent * len(able) // 100])}
+    return [(i, n, weight, score, rank.get(i)) for i, _, n, weight, score in out]
