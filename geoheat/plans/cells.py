@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions import parse_time, with_point
-from geoheat.operators.dedupe import latest_per_trip
+from geoheat.operators.dedupe import latest_values
 from geoheat.operators.gistar import score_gi_star, top_k
 from geoheat.operators.grid import (
     COARSE_GRID,
     DAY_OF_YEAR_GRID,
     DEFAULT_GRID,
     GridSpec,
+    assign_cells,
     cell_moments,
     count_by_cell,
     settle_counts,
     trip_cells as assign_trip_cells,
+    with_pickup,
 )
 from geoheat.operators.neighbours import dense_neighborhood_sums, neighborhood_sums
 from geoheat.plans import reference_sql as R
@@ -304,8 +306,8 @@ DROPOFF_HOT_CELLS_SQL = (
 
 def hot_cells_deduped(spark: SparkSession, folder: str) -> DataFrame:
     """Top 50 Gi* cells after keeping one current row per trip id."""
-    trips = latest_per_trip(read_trips(spark, folder))
-    return ranked_cells(gi_scores(assign_trip_cells(trips)))
+    trips = latest_values(with_pickup(read_trips(spark, folder)), "lon", "lat", "pickup_ts")
+    return ranked_cells(gi_scores(assign_cells(trips)))
 
 
 HOT_CELLS_DEDUPED_SQL = (

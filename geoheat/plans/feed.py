@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions import cell_index, parse_time, with_point
 from geoheat.operators.dedupe import latest_per_trip
 from geoheat.operators.grid import DEFAULT_GRID
 from geoheat.plans import reference_sql as R
-from geoheat.sources import read_trips, write_table
+from geoheat.session import job_dir
+from geoheat.sources import publish_table, read_published, read_trips
 
 
 def dedupe_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,6 +34,57 @@ def run_dedupe_trips(spark: SparkSession, folder: str, output_path: str, buckets
     df.write.mode("overwrite").option("path", output_path).bucketBy(buckets, "trip_id").sortBy("trip_id").saveAsTable("geoheat_current_trips")
 
 
+def curate_trips(trips: DataFrame) -> DataFrame:
+    """One typed row per trip: its latest version, with real times, coordinates and uniform codes.
+
+    Text that can't be read becomes null and never drops a row; other columns stay as given.
+    """
+
+    def code(column: str, case) -> Column:
+        text = case(F.trim(column))
+        return F.when(text != "", text)
+
+    payment = code("payment_type", F.lower)
+    times = {"pickup_ts": "pickup_time", "dropoff_ts": "dropoff_time"}
+    current = with_point(latest_per_trip(trips), "pickup_point", "pickup_lon", "pickup_lat", times)
+    current = with_point(current, "dropoff_point", "dropoff_lon", "dropoff_lat")
+    return current.select(
+        "trip_id",
+        code("vendor", F.upper).alias("vendor"),
+        "pickup_ts",
+        "dropoff_ts",
+        "pickup_lon",
+        "pickup_lat",
+        "dropoff_lon",
+        "dropoff_lat",
+        "passenger_count",
+        "trip_distance",
+        F.when(payment == "csh", F.lit("cash")).otherwise(payment).alias("payment_type"),
+        "fare_amount",
+        "tip_amount",
+        "total_amount",
+        "received_at",
+    )
+
+
+def curated_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean, typed trip table that later analyses start from, published as a whole and read back."""
+    table = os.path.join(job_dir(spark, "curated_trips"), "trips")
+    publish_table(curate_trips(read_trips(spark, folder)), table)
+    return read_published(spark, table)
+
+
+CURATED_TRIPS_SQL = (
+    "WITH" + R.latest_trips_cte() + "," + R.parsed_points("latest", "pickup_point", "pickup_time", "p") + """,
+q AS (SELECT * RENAME (lon AS pickup_lon, lat AS pickup_lat, pickup_ts AS from_ts) FROM p),""" + R.parsed_points("q", "dropoff_point", "dropoff_time", "d") + """
+SELECT trip_id, nullif(upper(trim(vendor)), '') AS vendor, from_ts AS pickup_ts, pickup_ts AS dropoff_ts,
+  pickup_lon, pickup_lat, lon AS dropoff_lon, lat AS dropoff_lat, passenger_count, trip_distance,
+  CASE lower(trim(payment_type)) WHEN 'csh' THEN 'cash' WHEN '' THEN NULL ELSE lower(trim(payment_type)) END AS payment_type,
+  fare_amount, tip_amount, total_amount, received_at
+FROM d"""
+)
+
+
 def trip_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trip ids delivered more than once: rows, versions, first and last receipt, total changed.
 

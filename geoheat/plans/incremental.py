@@ -19,23 +19,13 @@ from geoheat.operators.rangejoin import plan_zone_side, range_join
 from geoheat.plans import reference_sql as R
 from geoheat.plans.lines import line_points
 from geoheat.plans.zones import zones_table
-from geoheat.session import job_dir, list_names, path_exists, write_marker
+from geoheat.session import job_dir, write_marker
 from geoheat.sources import read_trip_lines
-
-COMMITTED = "_COMMITTED"
-
-
-def _versions(spark: SparkSession, state_dir: str) -> list[int]:
-    found = []
-    for d in list_names(spark, state_dir):
-        if d.startswith("v=") and path_exists(spark, os.path.join(state_dir, d, COMMITTED)):
-            found.append(int(d[2:]))
-    return sorted(found)
-
+from geoheat.sources.versions import COMMITTED, committed_versions
 
 def current_counts(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame | None, set[str]]:
     """(version, counts table, merged file names) of the committed state; version -1 when empty."""
-    versions = _versions(spark, state_dir)
+    versions = committed_versions(spark, state_dir)
     if not versions:
         return -1, None, set()
     v = versions[-1]

@@ -8,6 +8,8 @@ first reason they fail, so nothing is silently lost.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from geoheat.functions import parse_time, with_point
 from geoheat.operators.grid import DEFAULT_GRID, assign_cells
 from geoheat.plans import reference_sql as R
 from geoheat.plans.cells import TOP_K, gi_scores, ranked_cells
-from geoheat.plans.zones import count_by_zone, zones_table
-from geoheat.operators.rangejoin import range_join
-from geoheat.sources import read_trip_lines, split_trip_lines, write_table
+from geoheat.operators.rangejoin import count_points_in_zones, parse_zones
+from geoheat.session import ensure_checkpoint_dir, job_dir
+from geoheat.sources import publish_table, read_trip_lines, read_zone_rects, split_trip_lines, write_table
 
 MIN_FIELDS = 6
 
@@ -93,11 +95,68 @@ def line_points(lines: DataFrame) -> DataFrame:
     return with_point(df, "_point").drop("_point", "fields")
 
 
+#: Why a line is faulty, in the order in which the reasons are looked for.
+FAULTS = ("too_few_fields", "bad_time", "bad_point")
+
+
+def check_trip_files(lines: DataFrame) -> DataFrame:
+    """One row per source_file: its lines, whether none is faulty, and the first faulty line with its reason.
+
+    Lines fold to a few numbers per file where they are read, so a file with most of the
+    lines costs one row per task.
+    """
+    reason = F.array_position(F.array(*map(F.lit, FAULTS)), F.col("reason"))
+    faults = parse_trip_lines(lines).select("source_file", reason.alias("fault"), F.when(F.col("reason").isNotNull(), F.col("line_no")).alias("bad_line"))
+    files = faults.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("bad_line").alias("faulty_lines"),
+        F.min("bad_line").alias("first_bad_line"),
+        F.min_by("fault", "bad_line").alias("fault"),
+    )
+    reason = F.when(F.col("faulty_lines") > 0, F.element_at(F.array(*map(F.lit, FAULTS)), F.col("fault").cast("int")))
+    return files.select("source_file", "lines", (F.col("faulty_lines") == 0).alias("loaded"), "faulty_lines", "first_bad_line", reason.alias("reason"))
+
+
+def load_trip_files(lines: DataFrame, table: str) -> DataFrame:
+    """Publish the typed rows of every file without a faulty line at `table`; return the report on all files.
+
+    A file with any faulty line is refused whole. All files are checked before a row is
+    written, and the rows appear at once.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    report = check_trip_files(lines).checkpoint()
+    good = lines.join(report.where("loaded").select("source_file"), "source_file", "left_semi")
+    publish_table(parse_trip_lines(good).select("source_file", "line_no", "vendor", "pickup_ts", "lon", "lat"), table)
+    return report
+
+
+def strict_trip_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trip files strictly and report which were refused, and why."""
+    return load_trip_files(read_trip_lines(spark, folder), os.path.join(job_dir(spark, "strict_trip_file_load"), "trips"))
+
+
+STRICT_TRIP_FILE_LOAD_SQL = _LINES + """
+SELECT source_file, CAST(count(*) AS BIGINT) AS lines, count(reason) = 0 AS loaded, CAST(count(reason) AS BIGINT) AS faulty_lines,
+  min(line_no) FILTER (WHERE reason IS NOT NULL) AS first_bad_line,
+  arg_min(reason, line_no) FILTER (WHERE reason IS NOT NULL) AS reason
+FROM classified GROUP BY source_file"""
+
+
+def hot_zones_of_lines(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per non-empty zone text of raw trip lines, sorted by text; `zones` has `rectangle` texts."""
+    z = parse_zones(zones).select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
+    return count_points_in_zones(line_points(lines), z).orderBy("rectangle")
+
+
+def hot_cells_of_lines(lines: DataFrame) -> DataFrame:
+    """Top 50 Gi* cells of the raw trip lines with a valid time and point."""
+    rows = parse_trip_lines(lines).where(F.col("reason").isNull())
+    return ranked_cells(gi_scores(assign_cells(rows, DEFAULT_GRID)))
+
+
 def hot_zone_analysis_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Pickups per non-empty zone counted from raw trip lines, sorted by zone text."""
-    pts = line_points(read_trip_lines(spark, folder)).select("lon", "lat")
-    pairs = range_join(pts, zones_table(spark, folder).select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"))
-    return count_by_zone(pairs).orderBy("rectangle")
+    return hot_zones_of_lines(read_trip_lines(spark, folder), read_zone_rects(spark, folder))
 
 
 HOT_ZONE_ANALYSIS_FROM_LINES_SQL = _LINES + "," + R.zones_cte() + "," + R.matches_cte("classified") + """
@@ -106,8 +165,7 @@ SELECT rectangle, CAST(count(*) AS BIGINT) AS hotness FROM matches GROUP BY rect
 
 def hot_cell_analysis_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Top 50 Gi* cells from raw trip lines with a valid time and point."""
-    rows = parse_trip_lines(read_trip_lines(spark, folder)).where(F.col("reason").isNull())
-    return ranked_cells(gi_scores(assign_cells(rows, DEFAULT_GRID)))
+    return hot_cells_of_lines(read_trip_lines(spark, folder))
 
 
 HOT_CELL_ANALYSIS_FROM_LINES_SQL = (

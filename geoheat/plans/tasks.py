@@ -8,13 +8,22 @@ no shuffle or per-row Python is involved.
 
 from __future__ import annotations
 
+import logging
 import os
-from collections.abc import Callable
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.sources import read_task_calls, write_csv
+from geoheat.plans.lines import hot_cells_of_lines, hot_zones_of_lines
+from geoheat.session import job_dir, path_exists
+from geoheat.sources import read_task_calls, read_trip_text, read_zone_text, write_csv
+
+log = logging.getLogger(__name__)
 
 TASK_ARITY = {"hotcellanalysis": 1, "hotzoneanalysis": 2}
 
@@ -85,40 +94,74 @@ SELECT call_id, task_index, task_name, inputs, prefix || CAST(task_index AS VARC
 FROM w"""
 
 
-def run_analysis_tasks(
-    spark: SparkSession,
-    tasks: DataFrame,
-    resolve: Callable[[str], str],
-    output_root: str,
-) -> list[tuple[int, int, str]]:
-    """Run the ok tasks of each call in order and write each result as CSV.
-
-    `resolve` maps an input argument (such as 'data/taxi_trips') to the data
-    folder holding that table; `output_root` is joined with each task's
-    output_path. Only the task list itself (a few rows per call) comes to the
-    driver; each task is an ordinary Spark job. A call stops at its first task
-    that is not ok; calls share nothing but the session. Returns the
-    (call_id, task_index, status) of every task, as run.
+#: The columns of a run's result.
+RUN_LINES = "call_id long, task_index int, line_no long, line string, status string"
+
+
+def run_task(spark: SparkSession, name: str, inputs: list[str], output: str) -> None:
+    """Run one checked task on its text files and write its result as headerless CSV."""
+    trips = read_trip_text(spark, inputs[0])
+    if name == "hotzoneanalysis":
+        write_csv(hot_zones_of_lines(trips, read_zone_text(spark, inputs[1])), output)
+    else:
+        write_csv(hot_cells_of_lines(trips).orderBy("rank").select("x", "y", "z"), output)
+
+
+def written_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line_no, line) of the text files under `path`, numbered in the order they were written in."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    lines = spark.read.text(path).select(F.struct(*(p.alias(f"p{i}") for i, p in enumerate(place))).alias("place"), F.col("value").alias("line"))
+    return lines.select(F.row_number().over(Window.orderBy("place")).cast("long").alias("line_no"), "line")
+
+
+def run_call(spark: SparkSession, tasks: list[Row], input_root: str, output_root: str, kept: str) -> None:
+    """Run one call's tasks in order up to the first failure, and store what each wrote and its status below `kept`."""
+    ended = False
+    for task in tasks:
+        status, output = task["status"], os.path.join(output_root, task["output_path"])
+        inputs = [os.path.join(input_root, path) for path in task["inputs"]]
+        if ended:
+            status = "not_reached"
+        elif status == "ok" and not all(path_exists(spark, path) for path in inputs):
+            status = "missing_input"
+        elif status == "ok":
+            try:
+                run_task(spark, task["task_name"], inputs, output)
+                status = "done"
+            except (PySparkException, Py4JError):
+                log.exception("task %s of call %s failed", task["task_index"], task["call_id"])
+                status = "failed"
+        ended = ended or status != "done"
+        own = spark.range(1).select(F.lit(task["call_id"]).cast("long").alias("call_id"), F.lit(task["task_index"]).alias("task_index"), F.lit(status).alias("status"))
+        lines = written_lines(spark, output) if status == "done" else spark.createDataFrame([], "line_no long, line string")
+        found = own.join(lines, how="left").select("call_id", "task_index", F.coalesce("line_no", F.lit(0)).alias("line_no"), "line", "status")
+        found.write.parquet(os.path.join(kept, uuid.uuid4().hex))
+
+
+def run_analysis_calls(spark: SparkSession, calls: DataFrame, input_root: str, output_root: str, at_once: int = 4) -> DataFrame:
+    """Run every call's tasks on the text files they name, and return the lines written with each task's status.
+
+    `calls` has call_id and args (see `split_tasks`). Input paths are taken below
+    `input_root`; each task's result replaces the folder `output_root`/<prefix><task_index>.
+    A task that names a missing path or fails ends its own call only. Up to `at_once` calls
+    run side by side, but those with the same prefix one after the other. Only the task
+    list comes to the driver.
+
+    Returns call_id, task_index, line_no from 1, line and status; a task that wrote nothing
+    has one row with line_no 0. status is 'done', 'missing_input', 'failed', 'not_reached'
+    or the fault that `split_tasks` found.
     """
-    from geoheat.plans import cells, lines, zones
-
-    done = []
-    for row in tasks.orderBy("call_id", "task_index").collect():
-        if row["status"] != "ok":
-            done.append((row["call_id"], row["task_index"], row["status"]))
-            continue
-        target = os.path.join(output_root, row["output_path"])
-        inputs = list(row["inputs"])
-        if row["task_name"] == "hotzoneanalysis":
-            result = zones.hot_zone_analysis(spark, resolve(inputs[0]))
-            if os.path.basename(inputs[0].rstrip("/")) == "trip_lines":
-                result = lines.hot_zone_analysis_from_lines(spark, resolve(inputs[0]))
-            write_csv(result, target)
-        else:
-            if os.path.basename(inputs[0].rstrip("/")) == "trip_lines":
-                result = lines.hot_cell_analysis_from_lines(spark, resolve(inputs[0]))
-            else:
-                result = cells.hot_cell_analysis(spark, resolve(inputs[0]))
-            write_csv(result.orderBy("rank").select("x", "y", "z"), target)
-        done.append((row["call_id"], row["task_index"], "ok"))
-    return done
+    kept = os.path.join(job_dir(spark, "analysis_runs"), "lines")
+    spark.createDataFrame([], RUN_LINES).write.parquet(os.path.join(kept, "none"))
+    by_prefix: dict[str, dict[int, list[Row]]] = {}
+    for task in split_tasks(calls).orderBy("call_id", "task_index").collect():
+        prefix = task["output_path"].removesuffix(str(task["task_index"]))
+        by_prefix.setdefault(prefix, {}).setdefault(task["call_id"], []).append(task)
+
+    def run(own_calls: dict[int, list[Row]]) -> None:
+        for tasks in own_calls.values():
+            run_call(spark, tasks, input_root, output_root, kept)
+
+    with ThreadPoolExecutor(at_once) as pool:
+        list(pool.map(inheritable_thread_target(spark)(run), by_prefix.values()))
+    return spark.read.schema(RUN_LINES).option("recursiveFileLookup", True).parquet(kept)

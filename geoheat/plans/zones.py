@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions import parse_time, with_point
-from geoheat.operators.dedupe import latest_per_trip
+from geoheat.operators.dedupe import latest_values
 from geoheat.operators.rangejoin import containing_zones, count_points_in_zones, parse_zones, range_join
 from geoheat.plans import reference_sql as R
 from geoheat.sources import read_trips, read_zone_rects
@@ -170,7 +170,7 @@ SELECT trip_id, received_at, CAST(coalesce(n, 0) AS BIGINT) AS zone_count FROM p
 
 def hot_zones_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Hot zones on one current row per trip and one row per zone text."""
-    trips = trip_points(latest_per_trip(read_trips(spark, folder))).select("trip_id", "lon", "lat")
+    trips = latest_values(trip_points(read_trips(spark, folder)), "lon", "lat")
     zones = zones_table(spark, folder).select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid").dropDuplicates(["rectangle"])
     pairs = range_join(trips, zones)
     # One row per trip id and one per zone text, so every pair is distinct.

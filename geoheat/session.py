@@ -14,7 +14,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     It must be on storage every executor can reach. Only a local-mode session
     with no setting gets a fresh temporary folder, since there the driver and
-    executors share one machine.
+    executors share one machine; the session keeps it for later calls.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
@@ -23,8 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        d = tempfile.mkdtemp(prefix="geoheat-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="geoheat-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d
 
 

@@ -17,10 +17,13 @@ from geoheat.sources.text import (
     split_trip_lines,
 )
 from geoheat.sources.sinks import write_csv, write_table
+from geoheat.sources.versions import publish_table, read_published
 
 __all__ = [
     "TABLE_SCHEMAS",
     "TRIP_LINE_FIELDS",
+    "publish_table",
+    "read_published",
     "read_table",
     "read_task_calls",
     "read_trip_lines",

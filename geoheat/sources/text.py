@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Positions of the fields of a well-formed trip line.
 TRIP_LINE_FIELDS = (
@@ -26,8 +25,6 @@ TRIP_LINE_FIELDS = (
     "total_amount",
 )
 
-ZONE_TEXT_SCHEMA = T.StructType([T.StructField("rectangle", T.StringType())])
-
 
 def split_trip_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add `fields` (array) and `n_fields` from ';'-separated line text.
@@ -44,16 +41,9 @@ def read_trip_text(spark: SparkSession, path: str) -> DataFrame:
     Each line is kept whole, so field splitting follows one rule for every
     line, whatever its number of fields.
     """
-    return (
-        spark.read.schema(T.StructType([T.StructField("line", T.StringType())]))
-        .text(path)
-        .withColumn("source_file", F.input_file_name())
-    )
+    return spark.read.text(path).select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
 
 
 def read_zone_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a zone file: one rectangle text per line, kept as one value.
-
-    A tab delimiter with no quoting keeps the commas inside the value.
-    """
-    return spark.read.csv(path, schema=ZONE_TEXT_SCHEMA, sep="\t", header=False, quote="")
+    """Read a zone file: one rectangle text per line, kept exactly."""
+    return spark.read.text(path).toDF("rectangle")
