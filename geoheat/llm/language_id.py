@@ -8,13 +8,13 @@ the spans; the language that holds most letters is the text's.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ GRAM_WEIGHT = 0.4
 OUTSIDE_SCRIPT = 1000.0
 #: Share of a language's own words that a script it is written in has at least.
 SCRIPT_SHARE = 0.001
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Words are runs of letters; number signs such as ½ or Ⅷ are none.
+LETTERS = regex.compile(r"\p{L}+")
 
 #: First and last code point of the scripts told apart; letters outside are of script "other".
 SCRIPTS = {
