@@ -18,7 +18,8 @@ of a few levels (bin widths b, 16b, 256b, ...) at which it covers at most
 The zone side is broadcast when its bin count, measured before the join, is
 within `broadcast_limit` rows; the trip side is then never shuffled, so a hot
 point (one taxi stand holding a large share of all pickups) costs nothing
-extra. Beyond that limit the join is a shuffle join on the bin key.
+extra. Beyond that limit the join is a shuffle join on the bin key, with the
+points of hot bins dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from geoheat.functions import cell_index, with_rectangle
 
 LEVEL_FACTOR = 16
 MAX_LEVELS = 8
+_EVERYWHERE = float("inf")
 
 
 def parse_zones(zones: DataFrame, rect_col: str = "rectangle") -> DataFrame:
@@ -85,11 +87,15 @@ def _with_level(zones: DataFrame, bin_size: float, max_bins_per_axis: int) -> Da
 
 
 def zone_bins(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: int = 64) -> DataFrame:
-    """Valid zones expanded to (level, bx, by) bin keys, one row per bin."""
+    """Valid zones expanded to (level, bx, by) bin keys, one row per bin.
+
+    `whole` marks the bins between a zone's outermost ones: all their points lie inside it.
+    """
     z = _with_level(zones, bin_size, max_bins_per_axis).where(F.col("level").isNotNull())
     z = z.withColumn("bx", F.explode(F.sequence("bx0", "bx1")))
     z = z.withColumn("by", F.explode(F.sequence("by0", "by1")))
-    return z.drop("bx0", "bx1", "by0", "by1")
+    between = (F.col("bx") > F.col("bx0")) & (F.col("bx") < F.col("bx1")) & (F.col("by") > F.col("by0")) & (F.col("by") < F.col("by1"))
+    return z.withColumn("whole", between).drop("bx0", "bx1", "by0", "by1")
 
 
 def plan_zone_side(zones: DataFrame, bin_size: float = 0.01, max_bins_per_axis: int = 64) -> tuple[int, list[int], int]:
@@ -128,6 +134,22 @@ def inside(lon: Column, lat: Column) -> Column:
     return (F.col("xmin") <= lon) & (lon <= F.col("xmax")) & (F.col("ymin") <= lat) & (lat <= F.col("ymax"))
 
 
+def split_hot_bins(points: DataFrame, zones: DataFrame, task_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join by bin with a column `part` that deals the points of a hot bin over several tasks.
+
+    A bin with more than `task_rows` points gets as many parts as it needs; its zones are
+    repeated for each part. The points are counted by bin first. Hot bins are few, at most one for every `task_rows`
+    points, and are broadcast.
+    """
+    place = ["level", "bx", "by"]
+    parts = F.ceil(F.count(F.lit(1)) / task_rows).cast("int").alias("parts")
+    hot = F.broadcast(points.groupBy(*place).agg(parts).where("parts > 1"))
+    dealt = points.withColumn("_n", F.monotonically_increasing_id()).join(hot, place, "left")
+    dealt = dealt.withColumn("part", F.coalesce(F.pmod(F.xxhash64("_n"), "parts"), F.lit(0)).cast("int")).drop("_n", "parts")
+    last = F.coalesce(F.col("parts"), F.lit(1)) - 1
+    return dealt, zones.join(hot, place, "left").withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("parts")
+
+
 def range_join(
     points: DataFrame,
     zones: DataFrame,
@@ -138,9 +160,13 @@ def range_join(
     lat: str = "lat",
     how: str = "inner",
     zone_plan: tuple[int, list[int], int] | None = None,
+    task_rows: int = 5_000_000,
 ) -> DataFrame:
     """Every (zone row, point row) pair with the point inside the zone.
 
+    With more zone bins than `broadcast_limit`, points and zones are shuffled by bin, and
+    bins with more than `task_rows` points are split over several tasks.
+
     With how="left", points inside no zone are kept too, with null zone
     columns (a point may then also appear once per level without a match;
     count a zone column, not rows, to count matches).
@@ -158,12 +184,15 @@ def range_join(
     out_cols = list(points.columns) + [c for c in zones.columns if c not in points.columns]
     zb = zone_bins(zones, bin_size, max_bins_per_axis)
     pb = point_bins(points, levels or [0], bin_size, lon, lat)
-    right = F.broadcast(zb) if total <= broadcast_limit else zb
+    if total <= broadcast_limit:
+        pb, right = pb.withColumn("part", F.lit(0)), F.broadcast(zb.withColumn("part", F.lit(0)))
+    else:
+        pb, right = split_hot_bins(pb, zb, task_rows)
     if how == "left":
-        cond = [pb["level"] == right["level"], pb["bx"] == right["bx"], pb["by"] == right["by"], inside(pb[lon], pb[lat])]
+        cond = [*(pb[c] == right[c] for c in ("level", "bx", "by", "part")), inside(pb[lon], pb[lat])]
         joined = pb.join(right, cond, "left").select(*[pb[c] for c in points.columns], *[right[c] for c in out_cols if c not in points.columns])
     else:
-        joined = pb.join(right, ["level", "bx", "by"]).where(inside(F.col(lon), F.col(lat))).select(*out_cols)
+        joined = pb.join(right, ["level", "bx", "by", "part"]).where(inside(F.col(lon), F.col(lat))).select(*out_cols)
     if rest:
         wide = _with_level(zones, bin_size, max_bins_per_axis).where(F.col("level").isNull()).select(*zones.columns)
         wide = F.broadcast(wide) if rest <= broadcast_limit else wide
@@ -278,17 +307,39 @@ def containing_zones(
     return df
 
 
+def _count_by_bin(points: DataFrame, zones: DataFrame, levels: list[int], keys: tuple[str, ...], bin_size: float, max_bins_per_axis: int) -> DataFrame:
+    """(rectangle, keys..., hotness) for zones that fit a bin level and are few enough to broadcast.
+
+    Points in a bin that lies wholly in some zones are counted once, for the bin; the
+    zones then add up their bins. Only at its edge is a zone compared with single points.
+    Both counts come from one pass: a bin inside zones joins like one more zone without
+    bounds, whose text is null.
+    """
+    place = ["level", "bx", "by"]
+    bins = zone_bins(zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"), bin_size, max_bins_per_axis)
+    whole = bins.where("whole").select(*place, F.col("rectangle").alias("around"))
+    bounds = {"xmin": -_EVERYWHERE, "ymin": -_EVERYWHERE, "xmax": _EVERYWHERE, "ymax": _EVERYWHERE}
+    unbounded = whole.select(*place).distinct().select(*place, F.lit(None).cast("string").alias("rectangle"), *(F.lit(v).alias(k) for k, v in bounds.items()))
+    edges = bins.where("not whole").select(*unbounded.columns)
+    met = point_bins(points, levels, bin_size).join(F.broadcast(edges.unionByName(unbounded)), place).where(inside(F.col("lon"), F.col("lat")))
+    of_bin = [F.when(F.col("rectangle").isNull(), F.col(c)).alias(c) for c in place]
+    counts = met.groupBy("rectangle", *of_bin, *keys).agg(F.count(F.lit(1)).alias("n"))
+    spread_out = counts.join(F.broadcast(whole), place, "left")
+    return spread_out.groupBy(F.coalesce("rectangle", "around").alias("rectangle"), *keys).agg(F.sum("n").alias("hotness"))
+
+
 def count_points_in_zones(
     points: DataFrame,
     zones: DataFrame,
     keys: tuple[str, ...] = (),
-    bin_size: float = 0.01,
+    bin_size: float = 0.0025,
     max_bins_per_axis: int = 64,
     broadcast_limit: int = 2_000_000,
 ) -> DataFrame:
     """(rectangle, keys..., hotness): matching (zone row, point row) pairs per zone text.
 
-    With a broadcast zone side, pairs are counted where the points are read.
+    With a broadcast zone side, points are counted where they are read, by whole bins
+    inside the zones (see `_count_by_bin`).
     Otherwise the points are first folded to distinct (lon, lat, keys) with a
     weight, so a location holding a large share of all points (a taxi stand)
     is one row in the shuffle join, and the weights are summed.
@@ -296,8 +347,12 @@ def count_points_in_zones(
     plan = plan_zone_side(zones, bin_size, max_bins_per_axis)
     pts = points.select("lon", "lat", *keys)
     if plan[0] <= broadcast_limit:
-        pairs = range_join(pts, zones, bin_size, max_bins_per_axis, broadcast_limit, zone_plan=plan)
-        return pairs.groupBy("rectangle", *keys).agg(F.count(F.lit(1)).alias("hotness"))
+        counts = _count_by_bin(pts, zones, plan[1] or [0], keys, bin_size, max_bins_per_axis)
+        if not plan[2]:
+            return counts
+        wide = _with_level(zones, bin_size, max_bins_per_axis).where(F.col("level").isNull())
+        met = pts.join(F.broadcast(wide) if plan[2] <= broadcast_limit else wide, inside(F.col("lon"), F.col("lat")))
+        return counts.unionByName(met.groupBy("rectangle", *keys).agg(F.count(F.lit(1)).alias("hotness")))
     folded = pts.where(F.col("lon").isNotNull()).groupBy("lon", "lat", *keys).agg(F.count(F.lit(1)).alias("_w"))
     pairs = range_join(folded, zones, bin_size, max_bins_per_axis, broadcast_limit, zone_plan=plan)
     return pairs.groupBy("rectangle", *keys).agg(F.sum("_w").alias("hotness"))

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.functions import parse_time, with_point
+from geoheat.functions import cell_index, parse_time, with_point
 from geoheat.operators.dedupe import latest_values
+from geoheat.operators.grid import DEFAULT_GRID, GridSpec
 from geoheat.operators.rangejoin import containing_zones, count_points_in_zones, parse_zones, range_join
 from geoheat.plans import reference_sql as R
 from geoheat.sources import read_trips, read_zone_rects
@@ -234,21 +235,21 @@ LOAD_ZONE_RECTS_SQL = "WITH" + R.zones_cte() + """
 SELECT zone_line, rectangle, xmin, ymin, xmax, ymax, valid FROM zones"""
 
 
-def zone_cells(zones: DataFrame, step: float = 0.01) -> DataFrame:
-    """Distinct valid zone texts with every grid (x, y) their rectangle touches."""
-    from geoheat.functions import cell_index
+def zone_cells(zones: DataFrame, step: float = 0.01, within: GridSpec | None = None) -> DataFrame:
+    """Distinct valid zone texts with every grid (x, y) their rectangle touches.
 
+    With `within`, only cells of that grid's study area, however far the zone reaches beyond it.
+    """
     z = zones.where("valid").select("rectangle", "xmin", "ymin", "xmax", "ymax").dropDuplicates(["rectangle"])
-    z = z.withColumns(
-        {
-            "x0": cell_index(F.col("xmin"), step),
-            "x1": cell_index(F.col("xmax"), step),
-            "y0": cell_index(F.col("ymin"), step),
-            "y1": cell_index(F.col("ymax"), step),
-        }
-    )
-    z = z.withColumn("x", F.explode(F.sequence("x0", "x1")))
-    z = z.withColumn("y", F.explode(F.sequence("y0", "y1")))
+    if within:
+        inner = {"xmin": within.x_min, "ymin": within.y_min}, {"xmax": within.x_max, "ymax": within.y_max}
+        first = {c: F.greatest(F.floor(F.greatest(F.col(c) / within.step, F.lit(v - 1.0))), F.lit(v)) for c, v in inner[0].items()}
+        last = {c: F.least(F.floor(F.least(F.col(c) / within.step, F.lit(v + 1.0))), F.lit(v)) for c, v in inner[1].items()}
+        z = z.select("rectangle", *(v.cast("int").alias(c) for c, v in (first | last).items())).where("xmin <= xmax and ymin <= ymax")
+    else:
+        z = z.select("rectangle", *(cell_index(F.col(c), step).alias(c) for c in ("xmin", "ymin", "xmax", "ymax")))
+    z = z.withColumn("x", F.explode(F.sequence("xmin", "xmax")))
+    z = z.withColumn("y", F.explode(F.sequence("ymin", "ymax")))
     return z.select("rectangle", "x", "y")
 
 
@@ -279,7 +280,7 @@ def zone_peak_cells(spark: SparkSession, folder: str) -> DataFrame:
 
     scores = gi_scores(cells_of(read_trips(spark, folder))).where(F.col("g_score").isNotNull())
     scores = scores.select("x", "y", "z", "g_score")
-    cover = zone_cells(zones_table(spark, folder))
+    cover = zone_cells(zones_table(spark, folder), within=DEFAULT_GRID)
     joined = cover.join(F.broadcast(scores), ["x", "y"])
     best_key = F.struct(F.col("g_score"), -F.col("x"), -F.col("y"), -F.col("z"))
     best = joined.groupBy("rectangle").agg(F.max_by(F.struct("x", "y", "z", "g_score"), best_key).alias("b"))

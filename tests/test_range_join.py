@@ -1,11 +1,13 @@
 """The binned range join equals a brute-force containment test, whatever the zone sizes."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from geoheat.operators.rangejoin import overlap_pairs, parse_zones, range_join
-from geoheat.plans.zones import hot_zones
+from geoheat.operators.grid import DEFAULT_GRID
+from geoheat.operators.rangejoin import count_points_in_zones, overlap_pairs, parse_zones, point_bins, range_join, split_hot_bins, zone_bins
+from geoheat.plans.zones import hot_zones, zone_cells
 
 # Points and zones from a small worked example: corners count, repeated points
 # count, zones listed twice count twice, inverted and empty zones give no row.
@@ -46,8 +48,29 @@ def test_random_zones_and_points(spark, seed):
     for bins_per_axis in (4, 64):
         got = range_join(pdf, parse_zones(zdf), max_bins_per_axis=bins_per_axis).select("zid", "pid").collect()
         assert sorted((r["zid"], r["pid"]) for r in got) == _brute(points, zones)
-    shuffled = range_join(pdf, parse_zones(zdf), broadcast_limit=0).select("zid", "pid").collect()
-    assert sorted((r["zid"], r["pid"]) for r in shuffled) == _brute(points, zones)
+    for task_rows in (10, 5_000_000):
+        shuffled = range_join(pdf, parse_zones(zdf), broadcast_limit=0, task_rows=task_rows).select("zid", "pid").collect()
+        assert sorted((r["zid"], r["pid"]) for r in shuffled) == _brute(points, zones)
+    expected = Counter(zdf_text for zdf_text, _ in ((",".join(map(str, zones[z])), p) for z, p in _brute(points, zones)))
+    for limit in (0, 2_000_000):
+        counts = count_points_in_zones(pdf, parse_zones(zdf), broadcast_limit=limit).collect()
+        assert {r["rectangle"]: r["hotness"] for r in counts} == expected
+
+
+def test_a_dominant_point_is_dealt_over_parts(spark):
+    points = spark.range(3000).selectExpr("id", "if(id % 3 = 0, -74.5, -73.99) as lon", "40.75 as lat")
+    bins = zone_bins(parse_zones(spark.createDataFrame([("-74,40.7,-73.9,40.8",), ("-75,40,-73,41",)], "rectangle string")))
+    dealt, zones = split_hot_bins(point_bins(points, [0, 1]), bins, task_rows=100)
+    sizes = [r["count"] for r in dealt.groupBy("level", "bx", "by", "part").count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) <= 150
+    assert dealt.join(zones, ["level", "bx", "by", "part"]).count() == 2000 + 3000
+
+
+def test_cells_of_far_reaching_zones_stay_in_the_study_area(spark):
+    texts = ["-1e9,-1e9,1e9,1e9", "-1e300,40.75,-73.995,40.755", "5,5,6,6", "-73.99,40.7,-73.98,40.7"]
+    zones = parse_zones(spark.createDataFrame([(t,) for t in texts], "rectangle string"))
+    found = Counter(r["rectangle"] for r in zone_cells(zones, within=DEFAULT_GRID).collect())
+    assert found == {texts[0]: 81 * 41, texts[1]: 7450 - 7400 + 1, texts[3]: 2}
 
 
 def test_overlap_pairs_match_brute_force(spark):
