@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.operators.grid import DEFAULT_GRID, count_by_cell, settle_counts, trip_cells as cells_of, with_pickup
+from geoheat.operators.grid import DEFAULT_GRID, GridSpec, with_pickup
 from geoheat.plans.cells import dense_gi_scores
 from geoheat.functions import cell_index
 from geoheat.sources import read_trips
@@ -38,45 +39,61 @@ def mann_kendall_z(series: F.Column) -> F.Column:
     return F.when(var > 0, (s - F.signum(s)) / F.sqrt(var))
 
 
-def emerging_hot_spots(spark: SparkSession, folder: str) -> DataFrame:
-    """Classify grid locations by the trend of their Gi* over the cube's time steps.
+@dataclass(frozen=True)
+class DatesGrid(GridSpec):
+    """The study area over consecutive calendar dates, numbered from 1."""
 
-    Every cell of the cube is scored with the textbook Gi* (empty cells count
-    0), giving each location (x, y) a full series over days 1..31. With
-    hot = g >= 1.96 and the trend the Mann-Kendall z of the series:
+    days: int = 91
 
-    * new: hot at the last step and at no earlier step;
+    @property
+    def z_max(self) -> int:
+        return self.days
+
+
+def classify_series(series: DataFrame) -> DataFrame:
+    """Add hot_steps, last_g, trend_z and category to rows with `g`, a location's Gi* scores in time order.
+
+    With hot = g >= 1.96 and the trend the Mann-Kendall z of the series:
+
+    * new: hot at the last step and at no earlier one;
     * intensifying: hot at the last step and before, with a rising trend (z >= 1.96);
-    * persistent: hot in at least 90% of steps, no significant trend;
-    * fading: hot at some earlier step but not at the last, or hot at the last
-      step with a falling trend (z <= -1.96);
+    * fading: hot before, and by now not hot or with a falling trend (z <= -1.96);
+    * persistent: hot at the last step and in at least 90% of all, without a trend;
+    * sporadic: hot at the last step and at some others.
 
-    other locations that are ever hot are 'sporadic'; never-hot locations are
-    left out. Each location's series holds one value per time step, a bound
-    set by the grid. Columns: x, y, category, hot_steps, last_g, trend_z.
+    Locations that are never hot are left out.
     """
-    grid = DEFAULT_GRID
-    counts_cells = cells_of(read_trips(spark, folder))
-    scored = dense_gi_scores(spark, counts_cells, grid)
-    series = scored.groupBy("x", "y").agg(
-        F.array_sort(F.collect_list(F.struct("z", "g_score"))).alias("s"),
-        F.count(F.when(F.col("g_score") >= HOT, F.lit(1))).alias("hot_steps"),
-        F.max_by("g_score", "z").alias("last_g"),
-    )
-    series = series.where(F.col("hot_steps") > 0)
-    g = F.transform("s", lambda e: F.coalesce(e["g_score"], F.lit(0.0)))
-    series = series.withColumn("trend_z", mann_kendall_z(g))
-    last_hot = F.coalesce(F.col("last_g") >= HOT, F.lit(False))
-    earlier = F.col("hot_steps") - F.when(last_hot, 1).otherwise(0)
+    hot = F.filter("g", lambda g: g >= HOT)
+    series = series.withColumns({"hot_steps": F.size(hot).cast("long"), "last_g": F.element_at("g", -1)}).where("hot_steps > 0")
+    series = series.withColumn("trend_z", mann_kendall_z(F.col("g")))
     category = (
-        F.when(last_hot & (earlier == 0), F.lit("new"))
-        .when(last_hot & (F.col("trend_z") >= HOT), F.lit("intensifying"))
-        .when(last_hot & (F.col("trend_z") <= -HOT), F.lit("fading"))
-        .when(F.col("hot_steps") >= F.lit(PERSISTENT_SHARE * grid.nz), F.lit("persistent"))
-        .when(~last_hot, F.lit("fading"))
-        .otherwise(F.lit("sporadic"))
+        F.when(F.col("last_g") < HOT, "fading")
+        .when(F.col("hot_steps") == 1, "new")
+        .when(F.col("trend_z") >= HOT, "intensifying")
+        .when(F.col("trend_z") <= -HOT, "fading")
+        .when(F.col("hot_steps") >= PERSISTENT_SHARE * F.size("g"), "persistent")
+        .otherwise("sporadic")
     )
-    return series.select("x", "y", category.alias("category"), F.col("hot_steps").cast("long"), "last_g", "trend_z")
+    return series.withColumn("category", category)
+
+
+def emerging_hot_spots(spark: SparkSession, folder: str, days: int = 91) -> DataFrame:
+    """Classify grid locations by the trend of their Gi* over the last `days` calendar dates.
+
+    The dates end with that of the last pickup received on time. Each date's score is the
+    textbook Gi* of a location's 3 x 3 cells over that date and its neighbours, a window
+    that slides along the dates; empty cells count 0. See `classify_series` for the
+    categories. A location's series holds one value per date.
+    Columns: x, y, category, hot_steps, last_g, trend_z.
+    """
+    grid, trips = DatesGrid(days=days), read_trips(spark, folder)
+    last = last_on_time_date(trips)
+    located = with_pickup(trips).select(cell_index(F.col("lon"), grid.step).alias("x"), cell_index(F.col("lat"), grid.step).alias("y"), "pickup_ts")
+    dated = located.withColumn("z", F.date_diff(F.to_date("pickup_ts"), F.lit(last).cast("date")) + days)
+    scored = dense_gi_scores(spark, dated.where(grid.in_cube(F.col("x"), F.col("y"), F.col("z"))), grid)
+    in_order = F.array_sort(F.collect_list(F.struct("z", F.coalesce("g_score", F.lit(0.0)).alias("g"))))
+    series = scored.groupBy("x", "y").agg(F.transform(in_order, lambda s: s["g"]).alias("g"))
+    return classify_series(series).select("x", "y", "category", "hot_steps", "last_g", "trend_z")
 
 
 RECENT_DAYS = 7

@@ -21,10 +21,28 @@ def test_permutation_pvalues_are_valid_and_order_with_score(spark, small):
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
 
 
-def test_emerging_categories(spark, small):
-    rows = trends.emerging_hot_spots(spark, small).collect()
-    assert rows and {r["category"] for r in rows} <= {"new", "intensifying", "persistent", "fading", "sporadic"}
-    assert all(r["hot_steps"] >= 1 for r in rows)
+def test_each_kind_of_series_has_its_category(spark):
+    series = {
+        "new": [0.0, 1.0, 0.5, 0.2, 1.0, 0.0, 0.3, 0.1, 0.4, 3.0],
+        "intensifying": [0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5],
+        "fading": [4.5, 4.0, 3.5, 3.0, 2.5, 2.4, 2.3, 2.2, 2.1, 2.0],
+        "persistent": [3.0, 3.1, 2.9, 3.2, 2.8, 3.1, 3.0, 2.9, 3.1, 3.0],
+        "sporadic": [3.0, 0.0, 3.1, 0.0, 2.9, 0.0, 3.0, 0.1, 0.0, 3.0],
+    }
+    rows = [(k, g) for k, g in series.items()] + [("fading", [0.0] * 4 + [3.0] * 5 + [1.0]), ("never", [1.0] * 10)]
+    found = trends.classify_series(spark.createDataFrame(rows, "kind string, g array<double>")).collect()
+    assert len(found) == 6 and all(r["kind"] == r["category"] for r in found)
+
+
+def test_a_place_that_gets_busy_intensifies(spark, tmp_path):
+    day = dt.datetime(2010, 2, 20, 12)
+    rows = [(day + dt.timedelta(days=d), f"({-74.2 + 0.05 * (d % 9)},40.65)") for d in range(40)]
+    rows += [(day + dt.timedelta(days=d), "(-73.985,40.855)") for d in range(30, 40) for _ in range(30)]
+    rows.append((dt.datetime(2030, 1, 1), "(-73.985,40.855)"))
+    trips = [(i, str(t), p, min(t, dt.datetime(2010, 4, 5)) + dt.timedelta(hours=1)) for i, (t, p) in enumerate(rows)]
+    spark.createDataFrame(trips, "trip_id long, pickup_time string, pickup_point string, received_at timestamp_ntz").write.parquet(str(tmp_path / "taxi_trips.parquet"))
+    found = {(r["x"], r["y"]): r["category"] for r in trends.emerging_hot_spots(spark, str(tmp_path), days=30).collect()}
+    assert found[-7399, 4085] == "intensifying" and set(found.values()) == {"intensifying"}
 
 
 def test_forecast_beats_zero_on_held_out_days(spark, odd):
