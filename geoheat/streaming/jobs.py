@@ -23,6 +23,7 @@ from geoheat.plans.cells import gi_from_counts, ranked_cells
 from geoheat.plans.lines import parse_trip_lines
 from geoheat.plans.zones import trip_points, zones_table
 from geoheat.session import job_dir, list_names, path_exists
+from geoheat.sources.versions import committed_versions, publish_table, read_published
 from geoheat.streaming import closing
 from geoheat.streaming.sources import LATENESS_LIMIT_SECONDS, is_late, trip_line_stream, trip_stream
 
@@ -277,30 +278,46 @@ def stream_trip_line_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------- latest trips ---
 
-def _latest_version(spark: SparkSession, target: str, below: int) -> DataFrame | None:
-    names = list_names(spark, target)
-    versions = sorted(int(d.split("=", 1)[1]) for d in names if d.startswith("v=") and path_exists(spark, os.path.join(target, d, "_SUCCESS")))
-    versions = [v for v in versions if v < below]
+#: Parts of the current-trip table by hash of trip_id: the least that a batch rewrites.
+TRIP_BUCKETS = 32
+
+
+def _held_buckets(spark: SparkSession, target: str, below: int | None = None) -> dict[int, int]:
+    """The version that holds each bucket, by the newest whole list; before version `below` if given."""
+    lists = os.path.join(target, "held")
+    versions = [int(d[2:]) for d in list_names(spark, lists) if d.startswith("v=") and path_exists(spark, os.path.join(lists, d, "_SUCCESS"))]
+    versions = [v for v in versions if below is None or v < below]
     if not versions:
-        return None
-    return spark.read.parquet(os.path.join(target, f"v={versions[-1]}"))
+        return {}
+    return {r["bucket"]: r["version"] for r in spark.read.parquet(os.path.join(lists, f"v={max(versions)}")).collect()}
+
+
+def _read_buckets(spark: SparkSession, target: str, held: dict[int, int], schema) -> DataFrame:
+    paths = [os.path.join(target, "rows", f"v={version}", f"bucket={bucket}") for bucket, version in held.items()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def start_latest_trips(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def start_latest_trips(stream: DataFrame, target: str, checkpoint: str, available_now: bool = False, buckets: int = TRIP_BUCKETS) -> StreamingQuery:
     """Upsert each batch into a table holding one current row per trip id.
 
-    Version N of the table is the merge of version N-1 with batch N: per trip
-    id the row with the latest received_at wins, so an exact re-send or an
-    older version changes nothing. A replayed batch rebuilds the same
-    version from the same inputs.
+    The table is cut into buckets by trip id. Batch N merges its rows with the buckets
+    they fall in, writes those anew under version N and leaves the others; a list of which
+    version holds each bucket, written last, makes the batch visible at once. Per trip id
+    the row with the latest received_at wins, so an exact re-send or an older version
+    changes nothing, and a replayed batch rebuilds the same version from the same buckets.
+    Choose `buckets` once per table, so many that a task can hold one.
     """
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        incoming = latest_per_trip(df)
-        current = _latest_version(spark, target, batch_id)
-        merged = incoming if current is None else latest_per_trip(current.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(os.path.join(target, f"v={batch_id}"))
+        bucket = F.pmod(F.xxhash64("trip_id"), F.lit(buckets)).cast("int").alias("bucket")
+        touched = {r["bucket"] for r in df.select(bucket).distinct().collect()}
+        held = _held_buckets(spark, target, batch_id)
+        before = _read_buckets(spark, target, {b: v for b, v in held.items() if b in touched}, df.schema)
+        merged = latest_per_trip(before.unionByName(df)).select("*", bucket).repartition("bucket")
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(target, "rows", f"v={batch_id}"))
+        now = held | dict.fromkeys(touched, batch_id)
+        spark.createDataFrame(list(now.items()), "bucket int, version long").coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "held", f"v={batch_id}"))
 
     w = stream.writeStream.option("checkpointLocation", checkpoint)
     if available_now:
@@ -309,8 +326,8 @@ def start_latest_trips(stream: DataFrame, target: str, checkpoint: str, availabl
 
 
 def read_latest_trips(spark: SparkSession, target: str, schema) -> DataFrame:
-    current = _latest_version(spark, target, 1 << 62)
-    return current if current is not None else spark.createDataFrame([], schema)
+    """The current row of every trip."""
+    return _read_buckets(spark, target, _held_buckets(spark, target), schema)
 
 
 def stream_latest_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,7 +342,7 @@ def stream_latest_trips(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------- rescoring ---
 
 def start_hot_cells_rescore(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False, k: int = 50) -> StreamingQuery:
-    """Keep per-cell counts as streaming state and republish the Gi* top k after each batch.
+    """Keep per-cell counts as streaming state and publish the Gi* top k after each batch, as a whole.
 
     Every row with a valid point and time counts, however late. The state
     and each batch's full count table hold at most one row per cube cell.
@@ -335,7 +352,7 @@ def start_hot_cells_rescore(stream: DataFrame, out_path: str, checkpoint: str, a
     def batch(df: DataFrame, batch_id: int) -> None:
         settled = df.persist()
         try:
-            ranked_cells(gi_from_counts(settled), k).write.mode("overwrite").parquet(out_path)
+            publish_table(ranked_cells(gi_from_counts(settled), k), out_path)
         finally:
             settled.unpersist()
 
@@ -347,7 +364,9 @@ def stream_hot_cells_rescore(spark: SparkSession, folder: str) -> DataFrame:
     base = job_dir(spark, "stream_hot_cells_rescore")
     out = os.path.join(base, "out")
     _run(start_hot_cells_rescore(trip_stream(spark, folder), out, os.path.join(base, "checkpoint"), True))
-    return _read_or_empty(spark, out, "rank int, x int, y int, z int, g_score double").select("rank", "x", "y", "z", "g_score")
+    if not committed_versions(spark, out):
+        return spark.createDataFrame([], "rank int, x int, y int, z int, g_score double")
+    return read_published(spark, out).select("rank", "x", "y", "z", "g_score")
 
 
 # ------------------------------------------------ reference SQL of results ---

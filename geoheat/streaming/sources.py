@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geoheat.session import list_names
 from geoheat.sources.tables import TABLE_SCHEMAS
 
 # Rows received more than this long after their pickup are late.
@@ -22,7 +23,7 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if list_names(spark, path) == [os.path.basename(path)]:  # a file lists only itself
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)

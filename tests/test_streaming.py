@@ -6,9 +6,11 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from geoheat.operators.grid import count_by_cell
 from geoheat.plans import feed, lines
+from geoheat.sources import read_published
 from geoheat.streaming import closing, jobs
 from geoheat.streaming.sources import read_stream
 
@@ -98,6 +100,23 @@ def test_latest_trips_upsert_after_restart(spark, small, trip_parts):
     assert_same_rows(got.select(*[f.name for f in TAXI_TRIPS_SCHEMA.fields]), duck(small), feed.DEDUPE_TRIPS_SQL)
 
 
+def test_a_small_batch_rewrites_only_its_own_buckets(spark):
+    from geoheat.sources.tables import TAXI_TRIPS_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="stream-buckets-")
+    feed_dir, target, ck = (os.path.join(base, n) for n in ("feed", "target", "ck"))
+    time = "timestamp_ntz'2010-01-01' + make_interval(0, 0, 0, {})"
+    names = [f.name for f in TAXI_TRIPS_SCHEMA.fields]
+    row = lambda ids, day: ids.select(*(F.expr({"trip_id": "id", "received_at": time.format(day)}.get(n, "null")).cast(TAXI_TRIPS_SCHEMA[n].dataType).alias(n) for n in names))
+    for ids, day in ((spark.range(500), 1), (spark.range(7, 8), 2), (spark.range(7, 8), 0)):
+        row(ids, day).coalesce(1).write.mode("append").parquet(feed_dir)
+        jobs._run(jobs.start_latest_trips(read_stream(spark, feed_dir, "taxi_trips"), target, ck, True))
+    sizes = [len([d for d in os.listdir(os.path.join(target, "rows", f"v={v}")) if d.startswith("bucket=")]) for v in (0, 1, 2)]
+    assert sizes == [jobs.TRIP_BUCKETS, 1, 1]
+    found = {r["trip_id"]: r["received_at"].day for r in jobs.read_latest_trips(spark, target, TAXI_TRIPS_SCHEMA).collect()}
+    assert found == {i: 3 if i == 7 else 2 for i in range(500)}
+
+
 def test_line_validation_good_and_quarantine(spark, small):
     parts = _split(os.path.join(small, "trip_lines.parquet"), "lines", "line_no", 3)
     base = tempfile.mkdtemp(prefix="stream-lines-")
@@ -116,7 +135,7 @@ def test_hot_cells_rescore_counts_every_row(spark, small, trip_parts):
     feed_dir = _feed_dir(trip_parts, 4)
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
     jobs._run(jobs.start_hot_cells_rescore(read_stream(spark, feed_dir, "taxi_trips", 1), out, ck, True))
-    assert_same_rows(spark.read.parquet(out).select("rank", "x", "y", "z", "g_score"), duck(small), HOT_CELL_ANALYSIS_SCORED_SQL)
+    assert_same_rows(read_published(spark, out).select("rank", "x", "y", "z", "g_score"), duck(small), HOT_CELL_ANALYSIS_SCORED_SQL)
 
 
 def test_counted_cells_drop_late_rows(spark):
