@@ -6,8 +6,9 @@ everywhere but in one document, and what is left is put together by position.
 
 Only hashes, ids and positions are shuffled to find the repeated lines. A line
 that a third of all documents hold is counted by (hash, document) first, so it
-spreads over all tasks, and the join that marks its copies is one that Spark can
-split. Texts move once, to meet the positions to drop.
+spreads over all tasks. The repeated hashes are kept before the join that marks their
+copies: counted in the join's own stage, they would tie all copies of a line to one task.
+Texts move once, to meet the positions to drop.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.llm.text import ASCII_SPACE, ascii_lower, hex_digest, read_columns
+from geoheat.session import ensure_checkpoint_dir
 
 
 def line_key(line: Column) -> Column:
@@ -40,10 +42,12 @@ def repeated_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20) -> D
         .where(F.char_length("key") >= min_chars)
         .select("doc_id", "pos", F.xxhash64("key").alias("h"), F.hash("key").alias("h2"))
     )
+    ensure_checkpoint_dir(docs.sparkSession)
     repeated = (
         lines.groupBy("h", "h2")
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
+        .checkpoint()
     )
     return (
         lines.join(repeated, ["h", "h2"])

@@ -21,6 +21,8 @@ from geoheat.llm.text import read_columns
 VOCABULARY = "word_bpe_49k.json"
 #: Frequent chunks whose lengths every task gets, and the chunks the counting sketch tracks to find them.
 FREQUENT, TRACKED = 20_000, 200_000
+#: Sketches that one task merges, of a few MB each.
+MERGED = 16
 #: Chunks a worker remembers before it starts afresh, about 100 MB.
 REMEMBERED = 600_000
 
@@ -78,12 +80,22 @@ def read_vocabulary(tokenizer_dir: str | None = None, name: str = VOCABULARY) ->
         return f.read()
 
 
-def frequent_chunks(docs: DataFrame) -> list[str]:
-    """The chunks that occur most in all texts, at most FREQUENT, from a mergeable sketch: no chunk is shuffled."""
-    top = docs.select(F.explode_outer(F.split("text", "[ \n]")).alias("chunk")).select(
-        F.expr(f"approx_top_k(chunk, {FREQUENT}, {TRACKED})").alias("top")
-    )
-    return [r["item"] for r in top.first()["top"] or [] if r["item"] is not None]
+def frequent_chunks(docs: DataFrame, merged: int = MERGED) -> list[str]:
+    """The chunks that occur most in all texts, at most FREQUENT, from mergeable sketches: no chunk is shuffled.
+
+    Each split of the input makes one sketch. They are merged in levels, `merged` at a time.
+    """
+    chunk = F.explode_outer(F.split("text", "[ \n]")).alias("chunk")
+    sketches = docs.select(F.spark_partition_id().alias("part"), chunk).groupBy("part").agg(F.expr(f"approx_top_k_accumulate(chunk, {TRACKED})").alias("sketch"))
+    left = docs.rdd.getNumPartitions()
+    while True:
+        left = -(-left // merged)
+        group = F.floor(F.col("part") / merged).cast("int").alias("part")
+        sketches = sketches.groupBy(group).agg(F.expr(f"approx_top_k_combine(sketch, {TRACKED})").alias("sketch"))
+        if left <= 1:
+            break
+    top = sketches.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()
+    return [r["item"] for r in (top["top"] if top else []) if r["item"] is not None]
 
 
 def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
