@@ -85,6 +85,44 @@ FROM d"""
 )
 
 
+def restate_revenue(trips: DataFrame) -> DataFrame:
+    """Trips and revenue of each pickup date as known at the end of each day that changed it.
+
+    A trip's versions first fold to one per day of receipt. Each takes its date's trip
+    and amount from the version it replaces and adds its own, so a running sum of these changes
+    gives every state without looking at a trip again.
+    """
+    amount = F.when(F.abs("total_amount") < float("inf"), F.round(F.col("total_amount") * 100).try_cast("long"))
+    read = trips.select(
+        "trip_id", "received_at", F.to_date("received_at").alias("known_on"), F.to_date(parse_time("pickup_time")).alias("pickup_date"), F.coalesce(amount, F.lit(0)).alias("cents")
+    )
+    versions = read.groupBy("trip_id", "known_on").agg(*[F.max_by(c, "received_at").alias(c) for c in ("pickup_date", "cents")])
+    earlier = Window.partitionBy("trip_id").orderBy("known_on")
+    replaced = F.struct(F.lag("pickup_date").over(earlier).alias("pickup_date"), F.lit(-1).alias("trips"), (-F.lag("cents").over(earlier)).alias("cents"))
+    added = F.struct("pickup_date", F.lit(1).alias("trips"), "cents")
+    changes = versions.select("known_on", F.array(added, replaced).alias("changes")).select("known_on", F.inline("changes"))
+    days = changes.where("pickup_date is not null").groupBy("pickup_date", "known_on").agg(F.sum("trips").alias("trips"), F.sum("cents").alias("cents"))
+    so_far = Window.partitionBy("pickup_date").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return days.select("pickup_date", "known_on", F.sum("trips").over(so_far).alias("trips"), F.sum("cents").over(so_far).alias("revenue_cents"))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How late trips and corrections changed each pickup date's trips and revenue after the fact."""
+    return restate_revenue(read_trips(spark, folder))
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH v AS (
+  SELECT trip_id, CAST(received_at AS DATE) AS since, CAST({R.ts("pickup_time")} AS DATE) AS pickup_date,
+    CASE WHEN isfinite(total_amount) THEN CAST(round(total_amount * 100) AS BIGINT) ELSE 0 END AS cents
+  FROM taxi_trips QUALIFY row_number() OVER (PARTITION BY trip_id, CAST(received_at AS DATE) ORDER BY received_at DESC) = 1),
+held AS (SELECT a.*, (SELECT min(b.since) FROM v b WHERE b.trip_id = a.trip_id AND b.since > a.since) AS until FROM v a),
+touched AS (SELECT pickup_date, since AS known_on FROM held UNION SELECT pickup_date, until FROM held)
+SELECT t.pickup_date, t.known_on, count(h.trip_id) AS trips, CAST(coalesce(sum(h.cents), 0) AS BIGINT) AS revenue_cents
+FROM touched t LEFT JOIN held h ON h.pickup_date = t.pickup_date AND h.since <= t.known_on AND (h.until IS NULL OR h.until > t.known_on)
+WHERE t.pickup_date IS NOT NULL AND t.known_on IS NOT NULL GROUP BY ALL"""
+
+
 def trip_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Trip ids delivered more than once: rows, versions, first and last receipt, total changed.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions import parse_time, with_point
@@ -142,6 +142,49 @@ SELECT source_file, CAST(count(*) AS BIGINT) AS lines, count(reason) = 0 AS load
 FROM classified GROUP BY source_file"""
 
 
+
+def order_by_month(lines: DataFrame) -> DataFrame:
+    """(month, position, line) of every usable line: its place by pickup time in its month, from 1.
+
+    The lines are sorted over all tasks at once, whatever a month's share of them. A line's
+    place is its place in its task plus the month's lines in earlier tasks. The result keeps
+    that order: its partitions follow each other, each sorted by month and position.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    month = F.substring(F.col("pickup_ts").cast("string"), 1, 7).alias("month")
+    usable = parse_trip_lines(lines).where("reason is null").select(month, "pickup_ts", "source_file", "line_no", "line")
+    ordered = usable.orderBy("month", "pickup_ts", "source_file", "line_no").select("month", "line", F.monotonically_increasing_id().alias("n")).checkpoint()
+    # The upper bits of n number the task. Tasks hold successive ranges, so there are fewer rows here than tasks and months.
+    task = F.shiftright("n", 33)
+    shares = ordered.groupBy("month", task.alias("task")).agg(F.min("n").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("month").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    shares = shares.select("month", "task", (F.col("first") - F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - 1).alias("before"))
+    placed = ordered.withColumn("task", task).join(F.broadcast(shares), ["month", "task"])
+    return placed.select("month", (F.col("n") - F.col("before")).alias("position"), "line")
+
+
+def write_monthly_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write the usable lines as text to `path`/month=yyyy-MM, in pickup order; return `order_by_month`.
+
+    Each month's folder can be read alone as trip input. `path` must not exist yet. Lines
+    end in a line feed; a carriage return before it belongs to the line.
+    """
+    ordered = order_by_month(lines)
+    ordered.sortWithinPartitions("month", "position").select("month", "line").write.partitionBy("month").option("lineSep", "\n").text(path)
+    return ordered
+
+
+def monthly_trip_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the monthly trip files, so that each holds the trips picked up in its month and nothing else."""
+    return write_monthly_files(read_trip_lines(spark, folder), os.path.join(job_dir(spark, "monthly_trip_files"), "trips"))
+
+
+MONTHLY_TRIP_FILES_SQL = _LINES + """
+SELECT strftime(pickup_ts, '%Y-%m') AS month,
+  row_number() OVER (PARTITION BY strftime(pickup_ts, '%Y-%m') ORDER BY pickup_ts, source_file, line_no) AS position, line
+FROM classified WHERE reason IS NULL"""
+
+
 def hot_zones_of_lines(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per non-empty zone text of raw trip lines, sorted by text; `zones` has `rectangle` texts."""
     z = parse_zones(zones).select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
