@@ -1,13 +1,15 @@
-"""Exact nearest vectors by inner product, with vector-approximation files.
-
-Each vector's components are also kept as coarse cells. A scan of the cells
-gives a lower and an upper bound of every score; exact vectors are then read from
-the highest upper bound down, until the k-th best score found lies above all
-bounds still to come. No score is estimated, so the result is exact.
-
-Vectors and queries travel as blocks, each a row holding a small matrix. Every
-block of vectors meets every block of queries, which are broadcast in groups of
-at most QUERY_GROUP queries.
+"""Exact nearest vectors by inner product, with a vector-approximation file.
+
+Beside the exact vectors stands a file of cells: one byte for each component, telling
+which part of the component's range it lies in. The cells alone give a lower and an
+upper bound of every score. One scan of them finds how high each query's k-th best score
+must be at least, over all vectors; a second one lists the vectors whose upper bound
+reaches it. Only these are read exactly, those with the highest bounds first; the
+others follow only where their bound still reaches the k-th score found. No score is estimated, so
+the result is exact.
+
+Cells and queries travel as blocks, each a row holding a small matrix. Queries are
+broadcast in groups of at most QUERY_BYTES.
 """
 
 from __future__ import annotations
@@ -21,13 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.llm.text import read_columns
+from geoheat.session import ensure_checkpoint_dir
 
-#: Vectors and queries in a block, and queries broadcast at a time (16 MB at 64 dimensions of 4 bytes).
-BLOCK, QUERY_GROUP = 4096, 65536
-#: Cells a component's range is cut into.
-CELLS = 16
-#: Exact vectors read between two looks at the bounds.
-STEP = 64
+#: Vectors or queries in a block, queries compared with a block at a time, and bytes of queries broadcast at a time.
+BLOCK, QUERIES, QUERY_BYTES = 4096, 256, 32 << 20
+#: Cells a component's range is cut into; each fits a byte.
+CELLS = 256
+NO_SCORE = np.iinfo("int64").min
 
 
 def scaled(vector: Column, scale: int) -> Column:
@@ -36,62 +38,111 @@ def scaled(vector: Column, scale: int) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(scale * x.cast("double")).cast("long")))
 
 
-def in_blocks(vectors: DataFrame, id_type: str = "long") -> DataFrame:
-    """Rows of up to BLOCK vectors: ids, n, and their components as one matrix; shorter vectors end in zeros."""
+def matrix_of(vectors: pd.Series, width: int) -> np.ndarray:
+    """Vectors as rows of a matrix; shorter ones end in zeros."""
+    matrix = np.zeros((len(vectors), width), "int64")
+    for row, v in zip(matrix, vectors):
+        row[: len(v)] = v
+    return matrix
 
-    def block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                part = batch.iloc[at : at + BLOCK]
-                matrix = np.zeros((len(part), max(map(len, part["vector"]))), "int64")
-                for row, v in zip(matrix, part["vector"]):
-                    row[: len(v)] = v
-                small = "int32" if len(matrix) and np.abs(matrix).max(initial=0) < 2**31 else "int64"
-                yield pd.DataFrame({"ids": [part["vec_id"].to_numpy("int64").tobytes()], "wide": [small == "int64"], "matrix": [matrix.astype(small).tobytes()]})
 
-    return vectors.mapInPandas(block, "ids binary, wide boolean, matrix binary")
+def component_ranges(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest value of each component, zero included, and the width of its cells."""
 
+    def ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            matrix = matrix_of(batch["vector"], max(map(len, batch["vector"]), default=0))
+            if matrix.size:
+                yield pd.DataFrame({"at": range(matrix.shape[1]), "low": matrix.min(axis=0), "high": matrix.max(axis=0)})
 
-def unpacked(ids: bytes, wide: bool, matrix: bytes) -> tuple[np.ndarray, np.ndarray]:
-    numbers = np.frombuffer(ids, "int64")
-    return numbers, np.frombuffer(matrix, "int64" if wide else "int32").reshape(len(numbers), -1).astype("int64")
+    rows = vectors.select("vector").mapInPandas(ranges, "at int, low long, high long").groupBy("at").agg(F.min("low"), F.max("high")).orderBy("at").collect()
+    low, high = (np.array([r[i] for r in rows], "int64") for i in (1, 2))
+    low = np.minimum(low, 0)
+    return low, (np.maximum(high, 0) - low) // CELLS + 1
 
 
 def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer a @ b.T; through floating point where that is exact, which is far faster."""
-    size = int(np.abs(a).max(initial=0)) * int(np.abs(b).max(initial=0)) * a.shape[1]
-    return (a.astype("float64") @ b.T.astype("float64")).astype("int64") if size < 2**52 else a @ b.T
+    size = int(np.abs(a).max(initial=0)) * int(b.max(initial=0)) * a.shape[1]
+    if size >= 2**52:
+        return a @ b.T.astype("int64")
+    kind = "float32" if size < 2**23 else "float64"
+    return (a.astype(kind) @ b.T.astype(kind)).astype("int64")
 
 
-class Approximation:
-    """Cells of a block's vectors, and bounds of inner products with them."""
+def approximate(vectors: DataFrame, low: np.ndarray, width: np.ndarray) -> DataFrame:
+    """The cells of (vec_id, vector) rows, in blocks: ids and cells."""
 
-    def __init__(self, vectors: np.ndarray):
-        self.low = vectors.min(axis=0)
-        self.width = (vectors.max(axis=0) - self.low) // CELLS + 1
-        self.cells = ((vectors - self.low) // self.width).astype("uint8")
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                cells = (matrix_of(part["vector"], len(low)) - low) // width
+                yield pd.DataFrame({"ids": [part["vec_id"].to_numpy("int64").tobytes()], "cells": [cells.astype("uint8").tobytes()]})
 
-    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds: queries by vectors."""
-        at_corner = product(queries * self.width, self.cells.astype("int64")) + (queries @ self.low)[:, None]
-        room = queries * (self.width - 1)
-        return at_corner + np.minimum(room, 0).sum(axis=1)[:, None], at_corner + np.maximum(room, 0).sum(axis=1)[:, None]
+    return vectors.mapInPandas(blocks, "ids binary, cells binary")
 
 
-def best_in_block(query: np.ndarray, low: np.ndarray, high: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact scores of the k best vectors, ties to smaller ids."""
-    floor = np.partition(low, len(low) - k)[len(low) - k] if len(low) > k else low.min(initial=0)
-    open_ = np.flatnonzero(high >= floor)
-    open_ = open_[np.argsort(-high[open_], kind="stable")]
-    found, scores = np.empty(0, "int64"), np.empty(0, "int64")
-    for at in range(0, len(open_), STEP):
-        if len(scores) >= k and scores[k - 1] > high[open_[at]]:
-            break
-        rows = open_[at : at + STEP]
-        found, scores = np.append(found, ids[rows]), np.append(scores, vectors[rows] @ query)
-        order = np.lexsort((found, -scores))[:k]
-        found, scores = found[order], scores[order]
-    return found, scores
+def in_query_blocks(queries: DataFrame, width: int) -> DataFrame:
+    """(vec_id, vector, least) rows in blocks; `least` is what a score must reach."""
+
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                part = batch.iloc[at : at + BLOCK]
+                columns = {"query_ids": part["vec_id"].to_numpy("int64"), "least": part["least"].to_numpy("int64"), "queries": matrix_of(part["vector"], width)}
+                yield pd.DataFrame({name: [values.tobytes()] for name, values in columns.items()})
+
+    return queries.mapInPandas(blocks, "query_ids binary, least binary, queries binary")
+
+
+def score_bounds(batches: Iterator[pd.DataFrame], low: np.ndarray, width: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some queries and a block of cells at a time: query ids, least scores, vector ids, lower bounds, and how far the upper ones lie above."""
+    for batch in batches:
+        for row in batch.itertuples():
+            ids = np.frombuffer(row.ids, "int64")
+            cells = np.frombuffer(row.cells, "uint8").reshape(len(ids), -1)
+            by_id = np.argsort(ids)
+            all_ids, least = np.frombuffer(row.query_ids, "int64"), np.frombuffer(row.least, "int64")
+            queries = np.frombuffer(row.queries, "int64").reshape(len(all_ids), -1)
+            for at in range(0, len(all_ids), QUERIES):
+                part, query_ids = queries[at : at + QUERIES], all_ids[at : at + QUERIES]
+                room = part * (width - 1)
+                lower = product(part * width, cells) + (part @ low + np.minimum(room, 0).sum(axis=1))[:, None]
+                own = by_id[np.searchsorted(ids, query_ids, sorter=by_id).clip(max=len(ids) - 1)]
+                held = np.flatnonzero(ids[own] == query_ids)
+                lower[held, own[held]] = NO_SCORE
+                yield query_ids, least[at : at + QUERIES], ids, lower, np.abs(room).sum(axis=1)
+
+
+def open_vectors(cells: DataFrame, queries: DataFrame, low: np.ndarray, width: np.ndarray, k: int) -> DataFrame:
+    """(query_id, vec_id, upper): the vectors whose cells leave open whether they are among a query's k best, with the upper bound."""
+
+    def highest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[bytes, np.ndarray] = {}
+        for query_ids, _, _, lower, _ in score_bounds(batches, low, width):
+            key = query_ids.tobytes()
+            lower = np.hstack([best[key], lower]) if key in best else lower
+            best[key] = np.partition(lower, -k, axis=1)[:, -k:] if lower.shape[1] > k else lower
+        for key, lower in best.items():
+            found = pd.DataFrame({"query_id": np.repeat(np.frombuffer(key, "int64"), lower.shape[1]), "lower": lower.ravel()})
+            yield found[found["lower"] > NO_SCORE]
+
+    def reaching(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for query_ids, least, ids, lower, room in score_bounds(batches, low, width):
+            query, vector = np.nonzero((lower > NO_SCORE) & (lower >= (least - room)[:, None]))
+            yield pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[vector], "upper": lower[query, vector] + room[query]})
+
+    def scan(asked: DataFrame, step, columns: str) -> DataFrame:
+        return cells.join(F.broadcast(in_query_blocks(asked, len(low)))).mapInPandas(step, columns)
+
+    # What no score can be below; half the range, so that bounds can be taken from it.
+    anything = F.lit(int(NO_SCORE) // 2)
+    by_bound = Window.partitionBy("query_id").orderBy(F.desc("lower"))
+    bounds = scan(queries.withColumn("least", anything), highest, "query_id long, lower long")
+    least = bounds.withColumn("n", F.row_number().over(by_bound)).where(F.col("n") <= k).groupBy("query_id").agg(F.min("lower").alias("least"), F.max("n").alias("n"))
+    asked = queries.join(least.where(F.col("n") == k), F.col("vec_id") == F.col("query_id"), "left").select("vec_id", "vector", F.coalesce("least", anything).alias("least"))
+    return scan(asked, reaching, "query_id long, vec_id long, upper long")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -102,49 +153,31 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     one id the smallest vector counts. Returns query_id, rank from 1, vec_id and
     score; ties go to the smaller id; a query with fewer than k others gets all.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.where("vec_id is not null and vector is not null").groupBy(F.col("vec_id").cast("long")).agg(F.min("vector").alias("vector"))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, approximation = None, None
-        for batch in batches:
-            for row in batch.itertuples():
-                if row.ids != last:
-                    ids, matrix = unpacked(row.ids, row.wide, row.matrix)
-                    last, approximation = row.ids, Approximation(matrix)
-                query_ids, asked = unpacked(row.query_ids, row.query_wide, row.query_matrix)
-                width = max(matrix.shape[1], asked.shape[1])
-                if matrix.shape[1] < width:
-                    matrix = np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
-                    approximation = Approximation(matrix)
-                asked = np.pad(asked, ((0, 0), (0, width - asked.shape[1])))
-                for at in range(0, len(asked), 256):
-                    out = []
-                    for q, query, low, high in zip(query_ids[at : at + 256], asked[at : at + 256], *approximation.bounds(asked[at : at + 256])):
-                        others = slice(None)
-                        if (own := np.flatnonzero(ids == q)).size:
-                            others = np.delete(np.arange(len(ids)), own)
-                        found, scores = best_in_block(query, low[others], high[others], ids[others], matrix[others], k)
-                        out.append(pd.DataFrame({"query_id": q, "vec_id": found, "score": scores}))
-                    yield pd.concat(out)
-
-    blocks = in_blocks(clean(vectors))
-    asked = clean(queries).withColumn("part", F.lit(0))
-    parts = -(-queries.count() // QUERY_GROUP) or 1
-    found = reduce(
-        DataFrame.unionAll,
-        (
-            blocks.join(
-                F.broadcast(
-                    in_blocks(asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(parts)) == i)).toDF("query_ids", "query_wide", "query_matrix")
-                )
-            ).mapInPandas(search, "query_id long, vec_id long, score long")
-            for i in range(parts)
-        ),
-    )
+        df = df.where("vec_id is not null and vector is not null").groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        return df.agg(F.min("vector").alias("vector")).checkpoint()
+
+    exact, asked = clean(vectors), clean(queries)
+    low, width = component_ranges(exact.unionAll(asked))
+    cells = approximate(exact, low, width).checkpoint()
+    groups = -(-asked.count() * len(low) * 8 // QUERY_BYTES) or 1
+    parts = (asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == i) for i in range(groups))
+    found = reduce(DataFrame.unionAll, (open_vectors(cells, part, low, width, k) for part in parts))
+    by_bound = Window.partitionBy("query_id").orderBy(F.desc("upper"), "vec_id")
+    found = found.withColumn("turn", F.row_number().over(by_bound)).checkpoint()
+
+    def read(some: DataFrame) -> DataFrame:
+        pairs = some.join(exact, "vec_id").join(asked.toDF("query_id", "query"), "query_id")
+        terms = F.zip_with("vector", "query", lambda a, b: F.coalesce(a * b, F.lit(0)).cast("long"))
+        return pairs.select("query_id", "vec_id", F.aggregate(terms, F.lit(0).cast("long"), lambda total, x: total + x).alias("score"))
+
+    first = read(found.where(F.col("turn") <= k)).checkpoint()
+    kth = first.groupBy("query_id").agg(F.min("score").alias("kth"))
+    rest = read(found.where(F.col("turn") > k).join(kth, "query_id").where("upper >= kth").select("query_id", "vec_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return first.unionAll(rest).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
