@@ -58,9 +58,14 @@ def find_secrets(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(s, e) for s, _, e, _ in found]
+    # Both go from left to right, so each known span is looked at once.
+    taken = sorted((s, e) for s, _, e, _ in found)
+    at = reached = 0
     for m in RANDOM.finditer(text):
-        if looks_random(m[0]) and not any(s < m.end() and m.start() < e for s, e in taken):
+        while at < len(taken) and taken[at][0] < m.end():
+            reached = max(reached, taken[at][1])
+            at += 1
+        if reached <= m.start() and looks_random(m[0]):
             found.append((m.start(), 3, m.end(), m[0]))
     return found
 
@@ -105,8 +110,13 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     each = rows.select("row", "owner", "repo", "copy", F.explode_outer("found").alias("f")).where("f is not null").select("row", "owner", "repo", "copy", "f.*")
     # Distinct owners and repositories are counted in steps, so that a value that many rows hold is never in one task.
     texts = each.groupBy("hash", "copy").agg(F.min(F.struct("owner", "repo")).alias("first")).select("hash", "first.*")
-    owners = texts.groupBy("hash", "owner").agg(F.count_distinct("repo").alias("repos")).groupBy("hash").agg(
-        F.count("*").alias("n_owners"), F.sum("repos").alias("n_repos")
+    # Written before the join, so that Spark can split the join where one value fills a task.
+    owners = (
+        texts.groupBy("hash", "owner")
+        .agg(F.count_distinct("repo").alias("repos"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("n_owners"), F.sum("repos").alias("n_repos"))
+        .checkpoint()
     )
     live = (F.col("n_owners") <= MAX_OWNERS) & (F.col("n_repos") <= MAX_REPOSITORIES)
     judged = (
