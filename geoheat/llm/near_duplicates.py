@@ -212,10 +212,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = docs.mapInPandas(sketch, "doc_id long, n long, k1 long, k2 long, bands array<long>").checkpoint()
     rows = sketches.drop("bands")
-    sets = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("id"))
+    # Both `sets` and `shared` are written before they are joined, so that Spark can split the join where one group of copies fills a task.
+    sets = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("id")).checkpoint()
     members = sketches.join(sets, ["k1", "k2"]).where(F.col("doc_id") == F.col("id"))
     keys = members.select("id", F.explode_outer("bands").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
+    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first").checkpoint()
     edges = keys.join(shared, "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
     groups = smallest_reachable(edges)
     linked = link_groups(docs, members.select("id", "n").join(groups, "id"))
