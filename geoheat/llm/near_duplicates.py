@@ -9,6 +9,10 @@ Candidates come from min-hash bands: documents with a similarity of 0.8 agree on
 at least one of BANDS bands but for one pair in two billion, and more similar ones
 more surely. Documents that merely share a passage rarely do. Exact copies are one
 member, whatever their number.
+
+Tables with a row for each document, shingle band or link are joined by sorting both
+sides. While they are small Spark would rather broadcast them, and the driver would
+hold one such table for each join and round.
 """
 
 from __future__ import annotations
@@ -114,7 +118,7 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.select(F.explode(F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))).alias("e")).select("e.*")
         least = both.groupBy("src").agg(F.min(F.least("src", "dst")).alias("group"))
-        hung = both.join(least, "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("group").alias("dst"))
+        hung = both.join(least.hint("merge"), "src").select(F.explode(F.array("src", "dst")).alias("src"), F.col("group").alias("dst"))
         edges = hung.where("src > dst").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
         if now == before:
@@ -143,7 +147,7 @@ def link_groups(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     """
     load = F.sum(1 + F.col("n") / LOAD)
     sizes = grouped.groupBy("group").agg(F.ceil(load / BLOCK).cast("int").alias("blocks"))
-    placed = grouped.join(sizes, "group").checkpoint()
+    placed = grouped.join(sizes.hint("merge"), "group").checkpoint()
 
     def block(deal: Column | int, blocks: str) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(deal) if isinstance(deal, int) else deal), F.col(blocks)).cast("int")
@@ -151,9 +155,9 @@ def link_groups(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     deals = F.sequence(F.lit(1), F.when(F.col("blocks") > 1, DEALS).otherwise(1))
     dealt = placed.select("id", "group", "blocks", F.explode(deals).alias("deal"))
     dealt = dealt.select("id", F.struct("group", "deal", block(F.col("deal"), "blocks").alias("block")).alias("task"))
-    links = compare(docs.join(dealt, F.col("doc_id") == F.col("id")).select("id", "text", "task")).checkpoint()
+    links = compare(docs.join(dealt.hint("merge"), F.col("doc_id") == F.col("id")).select("id", "text", "task")).checkpoint()
 
-    large = placed.where("blocks > 1").join(smallest_reachable(links).withColumnRenamed("group", "cluster"), "id", "left")
+    large = placed.where("blocks > 1").join(smallest_reachable(links).withColumnRenamed("group", "cluster").hint("merge"), "id", "left")
     large = large.withColumn("cluster", F.coalesce("cluster", "id"))
     clusters = large.groupBy("group", "cluster").agg(load.alias("load"))
     main = clusters.groupBy("group").agg(F.max_by("cluster", F.struct("load", "cluster")).alias("main"), (F.sum("load") - F.max("load")).alias("rest"))
@@ -169,7 +173,7 @@ def link_groups(docs: DataFrame, grouped: DataFrame) -> DataFrame:
     tasks = F.array_distinct(F.concat(pairs("parts", lambda p: F.struct(own.alias("block"), p.alias("part"))), meets))
     crossed = large.join(main, "group").select("id", "group", F.explode(tasks).alias("at"))
     crossed = crossed.select("id", F.struct("group", "at.block", "at.part").alias("task"))
-    across = compare(docs.join(crossed, F.col("doc_id") == F.col("id")).select("id", "text", "task"))
+    across = compare(docs.join(crossed.hint("merge"), F.col("doc_id") == F.col("id")).select("id", "text", "task"))
     return smallest_reachable(links.union(across).distinct())
 
 
@@ -214,15 +218,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = sketches.drop("bands")
     # Both `sets` and `shared` are written before they are joined, so that Spark can split the join where one group of copies fills a task.
     sets = rows.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("id")).checkpoint()
-    members = sketches.join(sets, ["k1", "k2"]).where(F.col("doc_id") == F.col("id"))
+    members = sketches.join(sets.hint("merge"), ["k1", "k2"]).where(F.col("doc_id") == F.col("id"))
     keys = members.select("id", F.explode_outer("bands").alias("key"))
     shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first").checkpoint()
-    edges = keys.join(shared, "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
+    edges = keys.join(shared.hint("merge"), "key").where("id > first").select(F.col("id").alias("src"), F.col("first").alias("dst")).distinct()
     groups = smallest_reachable(edges)
-    linked = link_groups(docs, members.select("id", "n").join(groups, "id"))
+    linked = link_groups(docs, members.select("id", "n").join(groups.hint("merge"), "id"))
     return (
-        rows.join(sets, ["k1", "k2"], "left")
-        .join(linked, "id", "left")
+        rows.join(sets.hint("merge"), ["k1", "k2"], "left")
+        .join(linked.hint("merge"), "id", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("group", "id")).otherwise(F.col("doc_id")).alias("component_id"))
     )
 
