@@ -1,10 +1,13 @@
 """Nearest rectangles: for each point the closest zone, however far away.
 
-Zones are grouped by their centres into ever coarser grid squares, each with the box
-that bounds its zones. Every point starts at the coarsest squares and goes down level by
-level. A square's box gives the least and the most distance at which it holds a zone, so
-squares farther than the nearest one's farthest side drop out. Few squares are left per
-point at any level, near or far, and no point meets all zones.
+Points are gathered into small patches, and each patch looks for the zones that can be
+nearest to any of its points. A point then compares only the zones of its patch, so the
+search costs as much as there are places, not points, and no point meets all zones.
+
+For that search, zones are grouped by their centres into ever coarser grid squares, each
+with the box that bounds its zones. Every patch starts at the coarsest squares and goes
+down level by level. A square's box gives the least and the most distance at which it
+holds a zone, so squares farther than the nearest one's farthest side drop out.
 """
 
 from __future__ import annotations
@@ -14,12 +17,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoheat.session import ensure_checkpoint_dir
+
 #: Width of the finest squares in degrees, and how often their side can be multiplied by 16.
 FINEST, LEVELS = 0.01 / 256, 16
 #: A coarser level is used only if it has at most this fraction of the squares of the next.
 SPARSER = 1 / 16
+#: Width of a patch of points in degrees.
+PATCH = 0.005
 
 BOUNDS = ("xmin", "ymin", "xmax", "ymax")
+#: The bounds of a patch's own points.
+EDGES = ("west", "south", "east", "north")
 
 
 def distance(lon: Column, lat: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
@@ -29,12 +38,29 @@ def distance(lon: Column, lat: Column, xmin: Column, ymin: Column, xmax: Column,
     return F.sqrt(dx * dx + dy * dy)
 
 
-def _farthest(lon: Column, lat: Column, xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
-    """The most that a rectangle between these bounds can be away: the distance to their farthest corner."""
-    dx, dy = F.greatest(xmax - lon, lon - xmin), F.greatest(ymax - lat, lat - ymin)
+def _least() -> Column:
+    """The least distance between a patch's points and a rectangle."""
+    dx = F.greatest(F.col("xmin") - F.col("east"), F.col("west") - F.col("xmax"), F.lit(0.0))
+    dy = F.greatest(F.col("ymin") - F.col("north"), F.col("south") - F.col("ymax"), F.lit(0.0))
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _most(of_zone: bool) -> Column:
+    """The most that a patch's points can be away from a zone, or from any zone between the given bounds."""
+    if of_zone:
+        dx = F.greatest(F.col("xmin") - F.col("west"), F.col("east") - F.col("xmax"), F.lit(0.0))
+        dy = F.greatest(F.col("ymin") - F.col("south"), F.col("north") - F.col("ymax"), F.lit(0.0))
+    else:
+        dx = F.greatest(F.col("xmax") - F.col("west"), F.col("east") - F.col("xmin"))
+        dy = F.greatest(F.col("ymax") - F.col("south"), F.col("north") - F.col("ymin"))
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _index(value: Column, width: float) -> Column:
+    """The number of the grid square that holds a coordinate; far-off ones share the outermost."""
+    return F.floor(F.greatest(F.least(value / width, F.lit(2.0**62)), F.lit(-(2.0**62))))
+
+
 def _square(level: int) -> Column:
     return F.struct(F.shiftright("_cx", 4 * level).alias("i"), F.shiftright("_cy", 4 * level).alias("j"))
 
@@ -50,22 +76,19 @@ def _levels(zones: DataFrame) -> tuple[int, list[int]]:
     return n, chosen
 
 
-def nearest_zone(points: DataFrame, zones: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
-    """The rows of `points` with `rectangle` and `distance` of their nearest zone; ties go to the smaller text.
+def zones_near(patches: DataFrame, zones: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """(px, py, near): for each patch the zones that can be nearest to one of its points, with their bounds.
 
-    `points` has lon and lat, and its rows are told apart by all their columns: fold
-    repeated ones first. `zones` has the columns of `parse_zones`; invalid ones take no
-    part. Without a valid zone there are no rows. A level is broadcast up to
-    `broadcast_limit` zones and joined by shuffling beyond.
+    `patches` has px, py and EDGES; `zones` has the columns of `parse_zones`. A level is
+    broadcast up to `broadcast_limit` zones and joined by shuffling beyond.
     """
-    middle = lambda low, high: F.greatest(F.least((F.col(low) / 2 + F.col(high) / 2) / FINEST, F.lit(2.0**62)), F.lit(-(2.0**62)))
     leaves = zones.where("valid").select("rectangle", *BOUNDS).dropDuplicates(["rectangle"])
-    leaves = leaves.withColumns({"_cx": F.floor(middle("xmin", "xmax")), "_cy": F.floor(middle("ymin", "ymax"))})
+    middle = [F.col(low) / 2 + F.col(high) / 2 for low, high in (("xmin", "xmax"), ("ymin", "ymax"))]
+    leaves = leaves.withColumns({"_cx": _index(middle[0], FINEST), "_cy": _index(middle[1], FINEST)})
     n, levels = _levels(leaves)
     small = n <= broadcast_limit
-    known = list(points.columns)
-    here = (F.col("lon"), F.col("lat"), *map(F.col, BOUNDS))
-    of_point = Window.partitionBy(*known)
+    known = ["px", "py", *EDGES]
+    of_patch = Window.partitionBy("px", "py")
 
     def step(found: DataFrame, level: int | None, above: int | None) -> DataFrame:
         """Replace each square by those of the next level inside it (by its zones at last) and drop what is too far."""
@@ -76,12 +99,29 @@ def nearest_zone(points: DataFrame, zones: DataFrame, broadcast_limit: int = 2_0
             box = [F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax")]
             below = leaves.groupBy(parent, _square(level).alias("_square")).agg(*box)
         met = found.join(F.broadcast(below) if small else below, F.col("_at") == F.col("_parent"))
-        if level is None:
-            return met.select(*known, "rectangle", distance(*here).alias("distance"))
-        near = met.withColumns({"_near": distance(*here), "_bound": F.min(_farthest(*here)).over(of_point)})
-        return near.where("_near <= _bound").select(*known, F.col("_square").alias("_at"))
+        near = met.withColumns({"_near": _least(), "_bound": F.min(_most(level is None)).over(of_patch)}).where("_near <= _bound")
+        return near.select("px", "py", "rectangle", *BOUNDS) if level is None else near.select(*known, F.col("_square").alias("_at"))
 
-    start = points.withColumn("_at", F.lit(0))
+    start = patches.select(*known, F.lit(0).alias("_at"))
     last = reduce(lambda found, pair: step(found, *pair), zip([*levels, None], [None, *levels]), start)
-    best = last.groupBy(*known).agg(F.min(F.struct("distance", "rectangle")).alias("_best"))
-    return best.select(*known, "_best.rectangle", "_best.distance")
+    return last.groupBy("px", "py").agg(F.collect_list(F.struct("rectangle", *BOUNDS)).alias("near"))
+
+
+def patches_of(located: DataFrame) -> DataFrame:
+    """The patches of points that have px and py, each with the bounds of its points."""
+    edges = [F.min("lon"), F.min("lat"), F.max("lon"), F.max("lat")]
+    return located.groupBy("px", "py").agg(*(e.alias(name) for e, name in zip(edges, EDGES)))
+
+
+def nearest_zone(points: DataFrame, zones: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """The rows of `points` with `rectangle` and `distance` of their nearest zone; ties go to the smaller text.
+
+    `points` has lon and lat, never null. `zones` has the columns of `parse_zones`; invalid
+    ones take no part. Without a valid zone there are no rows. See `zones_near` for
+    `broadcast_limit`. The points are written once, since they are read twice.
+    """
+    ensure_checkpoint_dir(points.sparkSession)
+    located = points.withColumns({"px": _index(F.col("lon"), PATCH), "py": _index(F.col("lat"), PATCH)}).checkpoint()
+    met = located.join(zones_near(patches_of(located), zones, broadcast_limit), ["px", "py"])
+    away = F.transform("near", lambda z: F.struct(distance(F.col("lon"), F.col("lat"), *(z[b] for b in BOUNDS)).alias("distance"), z["rectangle"].alias("rectangle")))
+    return met.withColumn("_best", F.array_min(away)).select(*points.columns, "_best.rectangle", "_best.distance")

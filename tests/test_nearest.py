@@ -3,7 +3,9 @@
 import math
 import random
 
-from geoheat.operators.nearest import nearest_zone
+from pyspark.sql import functions as F
+
+from geoheat.operators.nearest import nearest_zone, patches_of, zones_near
 from geoheat.operators.rangejoin import parse_zones
 
 
@@ -39,3 +41,12 @@ def test_near_and_far_points_find_the_nearest_zone(spark):
 def test_without_valid_zones_there_are_no_rows(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0)], "id long, lon double, lat double")
     assert nearest_zone(points, parse_zones(spark.createDataFrame([("3,3,2,2",), (None,)], "rectangle string"))).count() == 0
+
+
+def test_crowded_points_share_one_search(spark):
+    texts = [f"{x},{y},{x + 1},{y + 1}" for x in range(0, 40, 2) for y in range(0, 40, 2)]
+    zones = parse_zones(spark.createDataFrame([(t,) for t in texts], "rectangle string"))
+    crowd = spark.range(1000).select("id", (F.lit(1.2) + F.col("id") / 1e6).alias("lon"), F.lit(0.5).alias("lat"))
+    met = zones_near(patches_of(crowd.withColumns({"px": F.lit(0), "py": F.lit(0)})), zones).collect()
+    assert [[z["rectangle"] for z in r["near"]] for r in met] == [["0,0,1,1"]]
+    assert nearest_zone(crowd, zones).where("rectangle = '0,0,1,1'").count() == 1000
