@@ -15,11 +15,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.operators.rangejoin import plan_zone_side, range_join
+from geoheat.operators.rangejoin import count_points_in_zones
 from geoheat.plans import reference_sql as R
 from geoheat.plans.lines import line_points
 from geoheat.plans.zones import zones_table
-from geoheat.session import job_dir, write_marker
+from geoheat.session import ensure_checkpoint_dir, job_dir, write_marker
 from geoheat.sources import read_trip_lines
 from geoheat.sources.versions import COMMITTED, committed_versions
 
@@ -34,29 +34,21 @@ def current_counts(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame
     return v, spark.read.parquet(os.path.join(base, "counts")), files
 
 
-def file_zone_counts(lines: DataFrame, zones: DataFrame, zone_plan=None) -> DataFrame:
-    """(source_file, rectangle, hotness) for the given raw lines."""
-    pts = line_points(lines).select("source_file", "lon", "lat")
-    pairs = range_join(pts, zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid"), zone_plan=zone_plan)
-    return pairs.groupBy("source_file", "rectangle").agg(F.count(F.lit(1)).alias("hotness"))
+def file_zone_counts(lines: DataFrame, zones: DataFrame) -> DataFrame:
+    """(source_file, rectangle, hotness) for the given raw lines, all files in one pass."""
+    zones = zones.select("rectangle", "xmin", "ymin", "xmax", "ymax", "valid")
+    return count_points_in_zones(line_points(lines), zones, keys=("source_file",)).groupBy("source_file", "rectangle").agg(F.sum("hotness").alias("hotness"))
 
 
-def merge_files(spark: SparkSession, lines: DataFrame, zones: DataFrame, state_dir: str, offered: list[str] | None = None, zone_plan=None) -> int:
-    """Merge the counts of every file in `lines` not merged before; return the new version.
-
-    `offered` names the files in `lines` when the caller knows them. The list
-    of file names is the only thing read back to the driver; it grows with
-    the number of files, not with their size.
-    """
-    version, counts, merged = current_counts(spark, state_dir)
-    if offered is None:
-        offered = [r["source_file"] for r in lines.select("source_file").distinct().collect()]
+def merge_counts(spark: SparkSession, counts: DataFrame, offered: list[str], state_dir: str) -> int:
+    """Merge the `offered` files' rows of `counts` (see `file_zone_counts`), but for files merged before; return the version."""
+    version, running, merged = current_counts(spark, state_dir)
     new = sorted(set(offered) - merged)
     if not new:
         return version
-    fresh = file_zone_counts(lines.where(F.col("source_file").isin(new)), zones, zone_plan)
+    fresh = counts.where(F.col("source_file").isin(new))
     fresh = fresh.groupBy("rectangle").agg(F.sum("hotness").alias("hotness"), F.count(F.lit(1)).alias("files_seen"))
-    total = fresh if counts is None else counts.unionByName(fresh)
+    total = fresh if running is None else running.unionByName(fresh)
     total = total.groupBy("rectangle").agg(F.sum("hotness").alias("hotness"), F.sum("files_seen").alias("files_seen"))
     target = os.path.join(state_dir, f"v={version + 1}")
     total.write.mode("overwrite").parquet(os.path.join(target, "counts"))
@@ -66,15 +58,31 @@ def merge_files(spark: SparkSession, lines: DataFrame, zones: DataFrame, state_d
     return version + 1
 
 
+def merge_files(spark: SparkSession, lines: DataFrame, zones: DataFrame, state_dir: str) -> int:
+    """Merge the counts of every file in `lines` not merged before; return the new version.
+
+    The list of file names is the only thing read back to the driver; it grows with
+    the number of files, not with their size.
+    """
+    version, _, merged = current_counts(spark, state_dir)
+    new = sorted({r["source_file"] for r in lines.select("source_file").distinct().collect()} - merged)
+    if not new:
+        return version
+    return merge_counts(spark, file_zone_counts(lines.where(F.col("source_file").isin(new)), zones), new, state_dir)
+
+
 def incremental_zone_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Final running hot-zone totals after offering every trip file, one at a time, in name order."""
+    """Final running hot-zone totals after merging every trip file, one at a time, in name order.
+
+    The lines are read and counted once for all waiting files; each merge then takes its own file's few rows.
+    """
+    ensure_checkpoint_dir(spark)
     state = job_dir(spark, "incremental_zone_counts")
     lines = read_trip_lines(spark, folder)
-    zones = zones_table(spark, folder)
     names = sorted(r["source_file"] for r in lines.select("source_file").distinct().collect())
-    zone_plan = plan_zone_side(zones)
+    waiting = file_zone_counts(lines, zones_table(spark, folder)).checkpoint()
     for name in names:
-        merge_files(spark, lines.where(F.col("source_file") == name), zones, state, [name], zone_plan)
+        merge_counts(spark, waiting, [name], state)
     _, counts, _ = current_counts(spark, state)
     if counts is None:
         return spark.createDataFrame([], "rectangle string, hotness bigint, files_seen bigint")

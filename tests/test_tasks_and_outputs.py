@@ -130,3 +130,12 @@ def test_incremental_merge_counts_each_file_once(spark, small):
     assert merged == set(names)
     exact = {r["rectangle"]: r["hotness"] for r in lines.hot_zone_analysis_from_lines(spark, small).collect()}
     assert {r["rectangle"]: r["hotness"] for r in counts.collect()} == exact
+
+
+def test_waiting_files_are_counted_in_one_pass(spark, small, monkeypatch):
+    passes, count = [], incremental.file_zone_counts
+    monkeypatch.setattr(incremental, "file_zone_counts", lambda *args: passes.append(args) or count(*args))
+    found = incremental.incremental_zone_counts(spark, small)
+    exact = {r["rectangle"]: r["hotness"] for r in lines.hot_zone_analysis_from_lines(spark, small).collect()}
+    assert {r["rectangle"]: r["hotness"] for r in found.collect()} == exact
+    assert len(passes) == 1
