@@ -1,6 +1,9 @@
 """Plan shape: built-in expressions only, equi-joins for the range join, pruned scans."""
 
+from geoheat.operators.grid import assign_cells, count_by_cell
 from geoheat.plans import cells, zones
+from geoheat.plans.lines import parse_trip_lines
+from geoheat.sources import read_trip_lines
 
 
 def _plan(df) -> str:
@@ -27,3 +30,13 @@ def test_trip_scan_reads_only_needed_columns(spark, small):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line or "Scan parquet" in line][0]
     assert "pickup_point" in scan and "pickup_time" in scan
     assert "fare_amount" not in scan and "dropoff_point" not in scan
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_trip_line_has_its_time_read_once(spark, small):
+    rows = parse_trip_lines(read_trip_lines(spark, small)).where("reason is null")
+    plan = _optimized(count_by_cell(assign_cells(rows)))
+    assert plan.count("[0-9]{4}-[0-9]{2}") == 1
