@@ -1,5 +1,6 @@
 """Plan shape: built-in expressions only, equi-joins for the range join, pruned scans."""
 
+from geoheat.functions import with_point
 from geoheat.operators.grid import assign_cells, count_by_cell
 from geoheat.plans import cells, zones
 from geoheat.plans.lines import parse_trip_lines
@@ -40,3 +41,9 @@ def test_a_trip_line_has_its_time_read_once(spark, small):
     rows = parse_trip_lines(read_trip_lines(spark, small)).where("reason is null")
     plan = _optimized(count_by_cell(assign_cells(rows)))
     assert plan.count("[0-9]{4}-[0-9]{2}") == 1
+
+
+def test_parentheses_are_not_looked_up_letter_by_letter(spark):
+    points = with_point(spark.createDataFrame([("((1.5),é2)",), ("(1.5,(2))",)], "p string"), "p")
+    assert [tuple(r) for r in points.select("lon", "lat").collect()] == [(None, None), (1.5, 2.0)]
+    assert "translate(" not in _optimized(points)
